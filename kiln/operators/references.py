@@ -20,26 +20,37 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def find_orphans(tables: dict[str, DataFrame], references, group: list[str], row_id: str,
-                 parent_key: str) -> DataFrame:
-    """One row per child row and reference whose non-NULL value has no parent.
+def reference_rows(rows: DataFrame, references, group: list[str], row_id: str,
+                   value_of) -> DataFrame:
+    """Long form of every non-NULL reference, from one pass over mixed table rows.
 
-    ``references`` holds (child table, column, parent table).  Output columns:
-    group..., table_name, column_name, row_id, missing_value.
+    ``rows`` holds the rows of all child tables with a ``table_name`` column;
+    ``value_of(column)`` gives a reference column's value for a row.  Output:
+    group..., table_name, column_name, _parent, row_id, missing_value.
+    """
+    entries = [F.when(F.col("table_name") == F.lit(child),
+                      F.struct(F.lit(col).alias("column_name"), F.lit(parent).alias("_parent"),
+                               value_of(col).alias("value")))
+               for child, col, parent in references]
+    return (rows.select(*group, "table_name", F.col(row_id).alias("row_id"),
+                        F.explode(F.filter(F.array(*entries),
+                                           lambda e: e.isNotNull() & e["value"].isNotNull()))
+                        .alias("_ref"))
+            .select(*group, "table_name", "_ref.column_name", "_ref._parent", "row_id",
+                    F.col("_ref.value").alias("missing_value")))
+
+
+def find_orphans(refs: DataFrame, parents: DataFrame, group: list[str]) -> DataFrame:
+    """Reference rows whose value has no parent key.
+
+    ``refs`` is the long form from :func:`reference_rows`; ``parents`` holds
+    group..., _parent (table name) and missing_value (a key value).  Distinct
+    values are checked first, so a hot value is looked up once.
     """
-    refs = _union([
-        tables[child].filter(F.col(col).isNotNull()).select(
-            *group, F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
-            F.lit(parent).alias("_parent"), F.col(row_id).alias("row_id"),
-            F.col(col).alias("missing_value"))
-        for child, col, parent in references])
-    parents = _union([
-        tables[p].filter(F.col(parent_key).isNotNull()).select(
-            *group, F.lit(p).alias("_parent"), F.col(parent_key).alias("missing_value"))
-        for p in sorted({p for _, _, p in references})])
     on = [*group, "_parent", "missing_value"]
-    missing = refs.select(*on).distinct().join(parents.distinct(), on, "left_anti")
-    return refs.join(missing, on, "left_semi").drop("_parent")
+    missing = refs.select(*on).distinct().join(parents.select(*on).distinct(), on, "left_anti")
+    return (refs.join(missing, on, "left_semi")
+            .select(*group, "table_name", "column_name", "row_id", "missing_value"))
 
 
 def _dependency_order(names: list[str], references) -> list[str]:

@@ -162,9 +162,22 @@ def estimate_distinct_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def find_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows whose non-NULL reference has no parent row in the same site."""
-    tables = qa_tables(qa_lines(spark, base_dir))
-    return ref_ops.find_orphans(tables, QA_REFERENCES, group=["site"], row_id="Id", parent_key="Id")
+    """Rows whose non-NULL reference has no parent row in the same site.
+
+    One pass over all row elements yields every reference; a second over users
+    and posts yields the parent keys.
+    """
+    rows = xml_rows.qa_rows(qa_lines(spark, base_dir)).withColumn("Id", _int_attr("Id"))
+    refs = ref_ops.reference_rows(rows, QA_REFERENCES, ["site"], "Id", _int_attr)
+    parent_tables = sorted({p for _, _, p in QA_REFERENCES})
+    parents = (rows.filter(F.col("table_name").isin(parent_tables) & F.col("Id").isNotNull())
+               .select("site", F.col("table_name").alias("_parent"),
+                       F.col("Id").alias("missing_value")))
+    return ref_ops.find_orphans(refs, parents, ["site"])
+
+
+def _int_attr(name: str):
+    return xml_rows.cast_text(xml_rows.attribute(name), T.IntegerType(), strict=False)
 
 
 def drop_orphans(spark: SparkSession, base_dir: str) -> DataFrame:

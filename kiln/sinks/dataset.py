@@ -36,7 +36,7 @@ def _escape_partition_value(value: str) -> str:
     return "".join(f"%{ord(c):02X}" if (c in special or ord(c) < 0x20) else c for c in value)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -102,7 +102,7 @@ def save_grouped_tables(spark: SparkSession, group_col: str, tables: dict[str, D
         for name in names:
             path = f"{base}/{name}/{group_col}={_escape_partition_value(dataset)}"
             schema = T.StructType([f for f in tables[name].schema.fields if f.name != group_col])
-            if not _path_exists(spark, path):
+            if not path_exists(spark, path):
                 write_empty(spark, path, schema)
             locations[(dataset, name)] = path
     for (dataset, name), path in locations.items():
