@@ -67,8 +67,8 @@ def run_machine(df: DataFrame, group: list[str], order: str, inputs: list[str],
 
     def chain(pdf: pd.DataFrame) -> pd.DataFrame:
         table = {}
-        for r in pdf.itertuples(index=False):
-            table.setdefault(getattr(r, b), {})[r.entry] = r.exit
+        for r in pdf[[b, "entry", "exit"]].to_dict("records"):
+            table.setdefault(r[b], {})[r["entry"]] = r["exit"]
         s = enc(initial)
         out = []
         for bucket in sorted(table):
