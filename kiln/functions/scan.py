@@ -23,8 +23,13 @@ from pyspark.sql import functions as F
 BUCKET_LINES = 1 << 16
 
 
-def _bucket(order: str, size: int) -> Column:
-    return F.floor(F.col(order) / F.lit(size)).cast("long")
+def _bucket(order: str, size) -> Column:
+    """Bucket number of a row: consecutive ``order`` values share a bucket.
+
+    ``size`` may be a Decimal when ``order`` is a wide exact number whose low
+    digits only break ties (a line position times a scale, plus a tuple number).
+    """
+    return F.floor(F.col(order) / F.lit(size))
 
 
 def running_sum(df: DataFrame, group: list[str], order: str, value: Column, out: str,

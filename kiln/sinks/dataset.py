@@ -45,12 +45,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def register_table(spark: SparkSession, database: str, table: str, path: str,
                    schema: T.StructType) -> None:
-    """Point ``database.table`` at ``path``, creating or switching it in one step."""
+    """Point ``database.table`` at ``path``, creating or switching it in one step.
+
+    The session catalog accepts letters, digits and '_' only, so other
+    characters in a table name (a space, say) become '_'.
+    """
+    table = database_name(table)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)}")
     full = f"{_q(database)}.{_q(table)}"
     if spark.catalog.tableExists(f"{database}.{table}"):
         spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(f"{database}.{table}")
+        spark.catalog.refreshTable(full)
     else:
         cols = ", ".join(f"{_q(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(f"CREATE TABLE {full} ({cols}) USING parquet LOCATION '{path}'")
