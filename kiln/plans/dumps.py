@@ -527,7 +527,7 @@ def export_dump_for_cockroach(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(has_list, head).alias("_key"), head.alias("_head"),
         F.array_join(F.transform("_t", lambda t: t["tuple_text"]), ",").alias("_values"))
     others = (cl.join(with_ins, FILE, "left_semi").filter(F.col("kind") != "insert")
-              .select(*FILE, "line_no", F.lit(-1).cast("long").alias("_sub"), F.col("text"),
+              .select(*FILE, "line_no", F.lit(-1).cast("long").alias("_sub"), F.col("_ptext").alias("text"),
                       F.lit(None).cast("string").alias("_key"), F.lit(None).cast("string").alias("_head"),
                       F.lit(None).cast("string").alias("_values")))
     items = stmts.unionByName(others)
