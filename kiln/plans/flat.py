@@ -65,13 +65,18 @@ def cities_rows(spark: SparkSession, base_dir: str) -> DataFrame:
                         *dl.typed_columns(dl.tsv_fields(F.col("line")), CITIES, empty_text_is_null=True))
 
 
-def build_gazetteer_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load each gazetteer's city file as the typed cities table of its dataset."""
+def save_gazetteer(spark: SparkSession, base_dir: str) -> dict[tuple[str, str], str]:
+    """Save each gazetteer's cities table as its dataset; returns (dataset, table) -> folder."""
     rows = cities_rows(spark, base_dir)
     present = _present(flat_lines(spark, base_dir, "places-", ["cities.txt"]),
                        lambda f: "cities" if f == "cities.txt" else None)
-    locations = save_grouped_tables(spark, "dataset", {"cities": rows.drop("line_no")}, present,
-                                    "places", {"cities": ["geonameid"]})
+    return save_grouped_tables(spark, "dataset", {"cities": rows.drop("line_no")}, present,
+                               "places", {"cities": ["geonameid"]})
+
+
+def build_gazetteer_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load each gazetteer's city file as the typed cities table of its dataset."""
+    locations = save_gazetteer(spark, base_dir)
     parts = [spark.read.parquet(path).select(F.lit(ds).alias("dataset"), *CITIES.names)
              for (ds, _), path in sorted(locations.items())]
     return _union(parts)
@@ -156,16 +161,22 @@ def dangling_routes(tables: dict[str, DataFrame]) -> DataFrame:
     return ref_ops.find_orphans(refs, parents, GROUP)
 
 
-def build_flight_routes_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed airports, airlines and routes per dataset, dangling references kept and counted."""
+def save_flights(spark: SparkSession, base_dir: str) -> tuple[dict[tuple[str, str], str], DataFrame]:
+    """Save airports, airlines and routes per dataset; returns locations and dangling references."""
     tables = {spec.name: flight_table(spark, base_dir, f) for f, spec in FLIGHT_TABLES.items()}
     lines = flat_lines(spark, base_dir, "flights-", list(FLIGHT_TABLES))
     present = _present(lines, lambda f: FLIGHT_TABLES[f].name if f in FLIGHT_TABLES else None)
     locations = save_grouped_tables(spark, "dataset", {n: t.drop("line_no") for n, t in tables.items()},
                                     present, "flights")
     dangling = dangling_routes(tables)
-    dangling.write.mode("errorifexists").parquet(
-        output_path(spark, "reports", "dangling_routes", run_id()))
+    report = output_path(spark, "reports", "dangling_routes", run_id())
+    dangling.write.mode("errorifexists").parquet(report)
+    return locations, spark.read.parquet(report)
+
+
+def build_flight_routes_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed airports, airlines and routes per dataset, dangling references kept and counted."""
+    locations, dangling = save_flights(spark, base_dir)
     per_table = (dangling.select("dataset", "table_name", "row_id").distinct()
                  .groupBy("dataset", "table_name").agg(F.count(F.lit(1)).alias("dangling_rows")))
     return (_saved_counts(spark, locations).join(per_table, ["dataset", "table_name"], "left")
@@ -211,14 +222,19 @@ def read_ragged_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return museum_records(spark, base_dir, "Artists.csv").select("dataset", *ARTISTS.names)
 
 
-def build_museum_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Save artists and artworks per museum dataset; count records, short and long ones."""
+def save_museum(spark: SparkSession, base_dir: str) -> tuple[dict[tuple[str, str], str], dict]:
+    """Save artists and artworks per museum dataset; returns locations and the framed records."""
     recs = {spec.name: museum_records(spark, base_dir, f) for f, spec in MUSEUM_TABLES.items()}
     lines = flat_lines(spark, base_dir, "museum-", list(MUSEUM_TABLES))
     present = _present(lines, lambda f: MUSEUM_TABLES[f].name if f in MUSEUM_TABLES else None)
     tables = {n: r.select("dataset", *MUSEUM_TABLES[f].names)
               for f, spec in MUSEUM_TABLES.items() for n, r in [(spec.name, recs[spec.name])]}
-    locations = save_grouped_tables(spark, "dataset", tables, present, "museum")
+    return save_grouped_tables(spark, "dataset", tables, present, "museum"), recs
+
+
+def build_museum_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Save artists and artworks per museum dataset; count records, short and long ones."""
+    locations, recs = save_museum(spark, base_dir)
     shape = _union([r.groupBy("dataset").agg(F.count_if("_short").alias("short_records"),
                                              F.count_if("_long").alias("long_records"))
                     .withColumn("table_name", F.lit(n)) for n, r in recs.items()])
@@ -290,11 +306,11 @@ def read_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce("dropped_tails", F.lit(0)).cast("long").alias("dropped_tails")))
 
 
-def build_bundle_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Save every bundle file as a table of its stem; count rows and rejected tails.
+def save_bundles(spark: SparkSession, base_dir: str) -> tuple[dict[tuple[str, str], str], DataFrame]:
+    """Save every bundle file as a table of its stem; returns locations and the tail lines.
 
     Columns are c1..cN, N being the widest record of that table; rejected tails
-    go to a side table of raw lines.
+    go to a side folder of raw lines.
     """
     framing, records, tails = bundle_records(spark, base_dir)
     stems = F.lower(F.regexp_replace(F.col("file"), r"\.[^.]*$", ""))
@@ -310,7 +326,15 @@ def build_bundle_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
         tables[name] = records.filter(F.col("table_name") == name).select(
             "dataset", "record_no", *[F.get("fields", i).alias(f"c{i + 1}") for i in range(width)])
     locations = save_grouped_tables(spark, "dataset", tables, present, "bundle", {n: ["record_no"] for n in tables})
-    tails.write.mode("errorifexists").parquet(output_path(spark, "reports", "bundle_tails", run_id()))
+    report = output_path(spark, "reports", "bundle_tails", run_id())
+    tails.write.mode("errorifexists").parquet(report)
+    return locations, spark.read.parquet(report)
+
+
+def build_bundle_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Save every bundle file as a table of its stem; count rows and rejected tails."""
+    locations, tails = save_bundles(spark, base_dir)
+    stems = F.lower(F.regexp_replace(F.col("file"), r"\.[^.]*$", ""))
     tail = (tails.select("dataset", stems.alias("table_name")).distinct()
             .withColumn("rejected_tails", F.lit(1)))
     return (_saved_counts(spark, locations).join(tail, ["dataset", "table_name"], "left")

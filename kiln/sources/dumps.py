@@ -226,12 +226,13 @@ def _step(state, row):
     state, kind, header, starts, segs = scan_line(state, row["_ptext"] or "")
     pieces = [["1" if c else "0", k, t] for c, k, t in segs]
     return state, {"kind": kind, "is_header": header, "n_starts": starts,
-                   "segs": json.dumps(pieces)}
+                   "segs": json.dumps(pieces), "state_after": state}
 
 
 CLASSIFY_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("is_header", T.BooleanType()),
-    T.StructField("n_starts", T.IntegerType()), T.StructField("segs", T.StringType())])
+    T.StructField("n_starts", T.IntegerType()), T.StructField("segs", T.StringType()),
+    T.StructField("state_after", T.StringType())])
 
 SEG_SCHEMA = "array<array<string>>"
 
