@@ -20,7 +20,6 @@ from kiln.spec import TRIPS_DATASET
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 
-
 def read_parquet_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The columnar source as a table: its own names and types, all files and rows."""
     return read_input(spark, base_dir, "trips")

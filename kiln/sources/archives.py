@@ -1,0 +1,66 @@
+"""Archive members for the readers: zip, tar.gz / tgz, gz and bz2.
+
+Archives are read with Spark's binary file source, one row per archive, and
+each task expands its own archives with the standard library (``mapInPandas``
+streams one archive at a time).  Members come out as rows ``(archive, member,
+size, content)``; ``member_lines`` turns them into the line tables the readers
+take.  Plain ``.gz`` and ``.bz2`` text can also be read by Spark directly.
+"""
+
+from __future__ import annotations
+
+import bz2
+import gzip
+import io
+import tarfile
+import zipfile
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MEMBER_SCHEMA = "archive string, member string, size long, content binary"
+
+
+def _members(name: str, data: bytes):
+    lower = name.lower()
+    if lower.endswith(".zip"):
+        with zipfile.ZipFile(io.BytesIO(data)) as zf:
+            for info in zf.infolist():
+                if not info.is_dir():
+                    yield info.filename, zf.read(info)
+    elif lower.endswith((".tar.gz", ".tgz", ".tar")):
+        with tarfile.open(fileobj=io.BytesIO(data), mode="r:*") as tf:
+            for m in tf.getmembers():
+                if m.isfile():
+                    yield m.name, tf.extractfile(m).read()
+    elif lower.endswith(".gz"):
+        yield name.rsplit("/", 1)[-1][:-3], gzip.decompress(data)
+    elif lower.endswith(".bz2"):
+        yield name.rsplit("/", 1)[-1][:-4], bz2.decompress(data)
+    else:
+        yield name.rsplit("/", 1)[-1], data
+
+
+def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        rows = []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            for member, data in _members(path, bytes(content)):
+                rows.append({"archive": path, "member": member, "size": len(data), "content": data})
+        yield pd.DataFrame(rows, columns=["archive", "member", "size", "content"])
+
+
+def unpack_archives(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Every member of every archive under ``paths``, one row each."""
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    return files.mapInPandas(_expand, MEMBER_SCHEMA)
+
+
+def member_lines(members: DataFrame) -> DataFrame:
+    """Members split into numbered lines (LF), as raw bytes like the dump line table."""
+    text = F.col("content").cast("string")
+    return (members.select("archive", "member", F.posexplode(F.split(text, "\n", -1)).alias("_i", "_l"))
+            .select("archive", "member", (F.col("_i") + 1).cast("long").alias("line_no"),
+                    F.col("_l").cast("binary").alias("line")))
