@@ -27,14 +27,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kiln.functions.scan import BUCKET_LINES
 
 Step = Callable[[object, dict], tuple[object, dict]]
 
 
+MACHINE_BUCKET_LINES = 1 << 14
+
+
 def run_machine(df: DataFrame, group: list[str], order: str, inputs: list[str],
                 states: Iterable, initial, step: Step, out_schema: T.StructType,
-                bucket_size: int = BUCKET_LINES) -> DataFrame:
+                bucket_size: int = MACHINE_BUCKET_LINES) -> DataFrame:
     """Run ``step`` over each group's rows in ``order`` and add its per-row output.
 
     ``states`` lists every state a bucket can be entered in (JSON-serialisable
@@ -50,14 +52,17 @@ def run_machine(df: DataFrame, group: list[str], order: str, inputs: list[str],
     keys = [*group, b]
 
     def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Run all entry states side by side; once two of them reach the same
+        # state they stay together, so each line is stepped once per distinct
+        # current state -- usually one or two after the first statement.
         pdf = pdf.sort_values(order)
         rows = pdf[inputs].to_dict("records")
-        out = []
-        for s0 in states:
-            s = s0
-            for r in rows:
-                s, _ = step(s, r)
-            out.append({**{k: pdf[k].iloc[0] for k in keys}, "entry": enc(s0), "exit": enc(s)})
+        current = {s0: s0 for s0 in states}
+        for r in rows:
+            moved = {s: step(s, r)[0] for s in set(current.values())}
+            current = {e: moved[c] for e, c in current.items()}
+        head = {k: pdf[k].iloc[0] for k in keys}
+        out = [{**head, "entry": enc(s0), "exit": enc(s)} for s0, s in current.items()]
         return pd.DataFrame(out, columns=[*keys, "entry", "exit"])
 
     key_fields = [f for f in x.schema.fields if f.name in keys]

@@ -129,7 +129,8 @@ class DumpSet:
         key = (F.col("_root_rank").cast("decimal(38,0)") * F.lit(ORDER_SCALE_FILE)
                + F.col("position").cast("decimal(38,0)") * F.lit(ORDER_SCALE_LINE)
                + F.col("tuple_no").cast("decimal(38,0)"))
-        return placed.withColumn("order_key", key.cast("decimal(38,0)")).drop("_root_rank")
+        # Every later stage reads the rows, some of them twice; cut the lineage here.
+        return placed.withColumn("order_key", key.cast("decimal(38,0)")).drop("_root_rank").checkpoint()
 
     @cached_property
     def spellings(self) -> DataFrame:

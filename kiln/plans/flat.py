@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kiln.functions import text as tx
 from kiln.functions.scan import ordinal
 from kiln.operators import references as ref_ops
-from kiln.session import output_path, read_input, run_id
+from kiln.session import ensure_checkpoint_dir, output_path, read_input, run_id
 from kiln.sinks import scripts
 from kiln.sinks.dataset import save_grouped_tables
 from kiln.sources import delimited as dl
@@ -270,7 +270,8 @@ def bundle_records(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataF
         parts.append(wrapped)
         tails.append(wrapped_tails)
     parts.append(rec.line_records(tagged.filter(F.col("framing") == "lines"), FILE_GROUP))
-    return framing, _union(parts), _union(tails)
+    ensure_checkpoint_dir(spark)
+    return framing.checkpoint(), _union(parts).checkpoint(), _union(tails).checkpoint()
 
 
 def read_terminated_records(spark: SparkSession, base_dir: str) -> DataFrame:

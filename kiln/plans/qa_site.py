@@ -137,9 +137,8 @@ def posts_with_lines(lines: DataFrame) -> DataFrame:
 
 def dedupe_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """One Posts row per (site, Id): the first in file order; NULL Ids all kept."""
-    posts = posts_with_lines(qa_lines(spark, base_dir))
-    kept = key_ops.first_per_key(posts, ["site", "Id"], "line_no")
-    return kept.select("site", "Id", "line_no", "OwnerUserId", "Title")
+    posts = posts_with_lines(qa_lines(spark, base_dir)).select("site", "Id", "line_no", "OwnerUserId", "Title")
+    return key_ops.first_per_key(posts, ["site", "Id"], "line_no")
 
 
 def check_keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -195,8 +194,8 @@ def drop_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
 def qa_site_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per site: questions, answers, answered questions and questions with an accepted answer."""
     lines = qa_lines(spark, base_dir)
-    posts = key_ops.first_per_key(posts_with_lines(lines), ["site", "Id"], "line_no").select(
-        "site", "Id", "PostTypeId", "ParentId", "AcceptedAnswerId")
+    needed = posts_with_lines(lines).select("site", "Id", "line_no", "PostTypeId", "ParentId", "AcceptedAnswerId")
+    posts = key_ops.first_per_key(needed, ["site", "Id"], "line_no").drop("line_no")
     questions = posts.filter(F.col("PostTypeId") == 1)
     answers = posts.filter(F.col("PostTypeId") == 2).select(
         "site", F.col("ParentId").alias("Id"), F.col("Id").alias("AcceptedAnswerId"))
@@ -216,7 +215,7 @@ def qa_site_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def xml_attribute_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Attributes in row elements that the declared schema does not know, with an example."""
-    rows = xml_rows.qa_rows(qa_lines(spark, base_dir))
+    rows = xml_rows.with_all_attributes(xml_rows.qa_rows(qa_lines(spark, base_dir)))
     declared = F.create_map(*[x for name, spec in QA_TABLES.items()
                               for x in (F.lit(name),
                                         F.array(*[F.lit(c.source_name) for c in spec.columns]))])

@@ -13,6 +13,8 @@ attributes are ignored by the readers and reported by the drift check.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,17 +34,27 @@ def table_of_file(file_col: Column) -> Column:
 
 
 def row_elements(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Keep row-element lines and split out their attribute names and raw values."""
+    """Keep row-element lines."""
+    return lines.filter(F.col(line_col).rlike(ROW_ELEMENT))
+
+
+def with_all_attributes(rows: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add every attribute's name and raw value as two parallel arrays."""
     line = F.col(line_col)
-    return (lines.filter(line.rlike(ROW_ELEMENT))
-            .withColumn(NAMES, F.regexp_extract_all(line, F.lit(ATTRIBUTE), 1))
+    return (rows.withColumn(NAMES, F.regexp_extract_all(line, F.lit(ATTRIBUTE), 1))
             .withColumn(VALUES, F.regexp_extract_all(line, F.lit(ATTRIBUTE), 2)))
 
 
-def attribute(name: str) -> Column:
-    """Decoded text of attribute ``name``; NULL when absent (first one wins)."""
-    pos = F.array_position(F.col(NAMES), F.lit(name)).cast("int")
-    return F.when(pos > 0, xml_unescape(F.element_at(F.col(VALUES), pos)))
+def attribute(name: str, line_col: str = "line") -> Column:
+    """Decoded text of attribute ``name``; NULL when absent (the first one wins).
+
+    A targeted pattern stops at the attribute, so reading a few attributes of
+    a row with a long body does not scan the body once per attribute.
+    """
+    pattern = r"\s" + re.escape(name) + r'="([^"]*)"'
+    line = F.col(line_col)
+    return F.when(F.regexp_instr(line, F.lit(pattern)) > 0,
+                  xml_unescape(F.regexp_extract(line, pattern, 1)))
 
 
 def project_text(spec: TableSpec) -> list[Column]:
