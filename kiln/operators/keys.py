@@ -24,12 +24,13 @@ def first_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     deterministic.
     """
     others = [c for c in df.columns if c not in keys]
-    nulls = df.filter(_any_null(keys))
-    kept = (df.filter(~_any_null(keys))
-            .groupBy(*keys)
+    # One aggregation over one scan: a row with a NULL key gets its own group
+    # through its ``order`` value, so it is kept as it is.
+    tie = F.when(_any_null(keys), F.col(order)).alias("_tie")
+    kept = (df.groupBy(*keys, tie)
             .agg(F.min_by(F.struct(*others), F.col(order)).alias("_first"))
             .select(*keys, "_first.*"))
-    return kept.select(*df.columns).unionByName(nulls)
+    return kept.select(*df.columns)
 
 
 def key_violations(df: DataFrame, group: list[str], key: str) -> DataFrame:

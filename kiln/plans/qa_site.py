@@ -192,23 +192,38 @@ def drop_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def qa_site_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per site: questions, answers, answered questions and questions with an accepted answer."""
+    """Per site: questions, answers, answered questions and questions with an accepted answer.
+
+    Posts are parsed and deduplicated once.  Each post is then keyed by the
+    question it belongs to (``qid``) and by an answer id (``aid``): a question
+    by its own Id and its AcceptedAnswerId, an answer by its ParentId and its
+    own Id.  A question is answered when its ``qid`` group holds an answer, and
+    its answer is accepted when its ``(qid, aid)`` group holds both.  Both
+    steps are partial aggregations, so a question with very many answers only
+    adds map-side-combined rows.
+    """
     lines = qa_lines(spark, base_dir)
     needed = posts_with_lines(lines).select("site", "Id", "line_no", "PostTypeId", "ParentId", "AcceptedAnswerId")
-    posts = key_ops.first_per_key(needed, ["site", "Id"], "line_no").drop("line_no")
-    questions = posts.filter(F.col("PostTypeId") == 1)
-    answers = posts.filter(F.col("PostTypeId") == 2).select(
-        "site", F.col("ParentId").alias("Id"), F.col("Id").alias("AcceptedAnswerId"))
-    answered_ids = answers.select("site", "Id").distinct()
-    answered = questions.join(answered_ids, ["site", "Id"], "left_semi")
-    accepted = questions.join(answers, ["site", "Id", "AcceptedAnswerId"], "left_semi")
-    base = posts.groupBy("site").agg(
-        F.count_if(F.col("PostTypeId") == 1).alias("questions"),
-        F.count_if(F.col("PostTypeId") == 2).alias("answers"))
+    posts = key_ops.first_per_key(needed, ["site", "Id"], "line_no")
+    is_q = F.col("PostTypeId") == 1
+    is_a = F.col("PostTypeId") == 2
+    keyed = posts.filter(is_q | is_a).select(
+        "site",
+        F.when(is_q, F.col("Id")).otherwise(F.col("ParentId")).alias("qid"),
+        F.when(is_q, F.col("AcceptedAnswerId")).otherwise(F.col("Id")).alias("aid"),
+        is_q.cast("int").alias("q"), is_a.cast("int").alias("a"))
+    pairs = keyed.groupBy("site", "qid", "aid").agg(
+        F.sum("q").alias("q"), F.sum("a").alias("a"))
+    matched = F.col("qid").isNotNull() & F.col("aid").isNotNull() & (F.col("q") > 0) & (F.col("a") > 0)
+    per_question = pairs.groupBy("site", "qid").agg(
+        F.sum("q").alias("q"), F.sum("a").alias("a"), F.max(matched).alias("accepted"))
+    found = F.col("qid").isNotNull() & (F.col("q") > 0)
+    counts = per_question.groupBy("site").agg(
+        F.sum("q").alias("questions"), F.sum("a").alias("answers"),
+        F.count_if(found & (F.col("a") > 0)).alias("answered"),
+        F.count_if(found & F.col("accepted")).alias("accepted"))
     sites = lines.select("site").distinct()
-    return (sites.join(base, "site", "left")
-            .join(answered.groupBy("site").agg(F.count(F.lit(1)).alias("answered")), "site", "left")
-            .join(accepted.groupBy("site").agg(F.count(F.lit(1)).alias("accepted")), "site", "left")
+    return (sites.join(counts, "site", "left")
             .select("site", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                               for c in ("questions", "answers", "answered", "accepted")]))
 
