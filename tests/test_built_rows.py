@@ -109,3 +109,12 @@ def test_quoted_tsv_round_trips_to_records(spark, data_dir, folder):
         quoted = ['"' + f.replace('"', '""') + '"' if any(ch in f for ch in '\t\r\n"') else f
                   for f in ("" if f is None else f for f in fields)]
         assert r.text == "\t".join(quoted)
+
+
+def test_first_per_key_keeps_first_row_and_every_null_key_row(spark):
+    from kiln.operators.keys import first_per_key
+    rows = [("a", 1, 3, "late"), ("a", 1, 2, "first"), ("a", 2, 5, "only"), ("b", 1, 1, "other site"),
+            ("a", None, 7, "null one"), ("a", None, 8, "null two"), (None, 1, 9, "null site")]
+    df = spark.createDataFrame(rows, "site string, Id int, line_no long, v string")
+    got = Counter(tuple(r) for r in first_per_key(df, ["site", "Id"], "line_no").collect())
+    assert got == Counter([r for r in rows if r[3] != "late"])
