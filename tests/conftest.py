@@ -10,7 +10,6 @@ import sys
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 
 ROOT = Path(__file__).resolve().parents[1]
@@ -42,22 +41,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck(folder: str, sql: str, tables: list[str]) -> list[tuple]:
-    """Run reference SQL in DuckDB over the folder's tables registered as views."""
-    con = duckdb.connect()
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con.execute(sql).fetchall()
-
-
-def canon(rows) -> list[tuple]:
-    """Order-free, type-tolerant form of result rows for comparison."""
-    def norm(v):
-        if isinstance(v, list):
-            return tuple(norm(x) for x in v)
-        if isinstance(v, float):
-            return round(v, 9)
-        return v
-    return sorted((tuple(norm(v) for v in r) for r in rows), key=repr)
