@@ -59,8 +59,10 @@ def repeated_lines(docs: DataFrame, least_words: int = 50, id_col: str = "doc_id
     contents = F.transform("windows", lambda w: w["content"])
     again = F.size(F.array_distinct(contents)) < F.size(contents)  # repeated inside one document
     shared = windows.groupBy("print").agg(F.count("*").alias("n"), F.max(again).alias("again")).where("n > 1 or again").select("print")
+    shared = saved(shared, "line-fingerprints")  # a join with a stored table can split hot keys
     places = windows.join(shared, "print").select("key", F.inline("windows"))
     first = places.groupBy("content").agg(F.min(F.struct("key", "from")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = saved(first, "line-first-places")
     later = places.join(first, "content").where(F.struct("key", "from") != F.col("first"))
     runs = later.select("key", F.explode(F.sequence("from", "to")).alias("line"))
     return runs.groupBy("key").agg(F.collect_set("line").alias("lines"))
