@@ -10,29 +10,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# XML character references that occur in exported attribute text, with the
-# character each stands for.  ``&amp;`` is decoded last so that ``&amp;lt;``
+# The named XML entities, with the character each stands for.  ``&amp;`` is decoded last so that ``&amp;lt;``
 # yields the text ``&lt;``.
 XML_ENTITIES = (
     ("&lt;", "<"),
     ("&gt;", ">"),
     ("&quot;", '"'),
     ("&apos;", "'"),
-    ("&#xA;", "\n"),
-    ("&#xa;", "\n"),
-    ("&#10;", "\n"),
-    ("&#xD;", "\r"),
-    ("&#xd;", "\r"),
-    ("&#13;", "\r"),
-    ("&#x9;", "\t"),
-    ("&#9;", "\t"),
     ("&amp;", "&"),
 )
 
 
+def numeric_references(col: Column) -> Column:
+    """Decode ``&#39;`` and ``&#x2019;`` forms; an ampersand stays encoded as ``&amp;``."""
+    def decoded(part: Column, i: Column) -> Column:
+        digits = F.regexp_extract(part, r"^(x[0-9A-Fa-f]{1,6}|[0-9]{1,7});", 1)
+        code = F.when(digits.startswith("x"), F.substring(digits, 2, 6)).otherwise(F.hex(digits.try_cast("long")))
+        char = F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")
+        char = F.when(char == "&", F.lit("&amp;")).otherwise(char)
+        return (F.when(i == 0, part).when(digits == "", F.concat(F.lit("&#"), part))
+                .otherwise(F.concat(char, F.substr(part, F.length(digits) + 2))))
+    return F.when(col.contains("&#"), F.array_join(F.transform(F.split(col, "&#"), decoded), "")).otherwise(col)
+
+
 def xml_unescape(col: Column) -> Column:
     """Decode XML entities in attribute text."""
-    out = col
+    out = numeric_references(col)
     for entity, char in XML_ENTITIES:
         out = F.replace(out, F.lit(entity), F.lit(char))
     return out

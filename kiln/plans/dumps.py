@@ -193,8 +193,8 @@ def classify_dump_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     copy_tables = (hdr.filter(F.col("kind") == "copy").join(blocks, [*FILE, "header_line"], "inner")
                    .select(*FILE, "line_no", "_copy_table"))
     stmts = ds.tuples.select(*FILE, "stmt_no", F.col("table").alias("_ins_table")).distinct()
-    ins = running_sum(cl.filter(F.col("kind") == "insert"), FILE, "line_no", F.col("n_starts"),
-                      "_starts_upto", inclusive=True)
+    ins = running_sum(cl, FILE, "line_no", F.col("n_starts"), "_starts_upto",
+                      inclusive=True).filter(F.col("kind") == "insert")
     ins_tables = (ins.withColumn("stmt_no", F.col("_starts_upto") - 1)
                   .join(stmts, [*FILE, "stmt_no"], "left").select(*FILE, "line_no", "_ins_table"))
     labelled = (cl.select(*FILE, "line_no", "kind")
@@ -211,9 +211,7 @@ def classify_dump_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_copy_dump(spark: SparkSession, base_dir: str) -> DataFrame:
     """COPY rows as (table, row_no, column, value); escapes and \\N decoded."""
     ds = DumpSet(spark, base_dir)
-    rows = ds.copy_rows.join(ds.placement.select("dump", "file", "line_no"), ["dump", "file", "line_no"],
-                             "left_semi")
-    return rows.select("dump", F.lower("table").alias("table_name"), "row_no",
+    return ds.copy_rows.select("dump", F.lower("table").alias("table_name"), "row_no",
                        F.posexplode(F.arrays_zip(F.col("columns").alias("c"), F.col("fields").alias("v")))
                        .alias("_p", "_cv")).filter(F.col("_cv.c").isNotNull()).select(
         "dump", "table_name", "row_no", F.col("_cv.c").alias("column_name"), F.col("_cv.v").alias("value"))
@@ -388,7 +386,7 @@ def mysql_target(sql_type: Column) -> Column:
             .when(t.rlike(r"^bool"), F.lit("tinyint(1)"))
             .when(t.rlike(r"^(numeric|decimal)$"), F.lit("decimal(20,6)"))
             .when(t.rlike(r"^(numeric|decimal)\s*\("), F.regexp_replace(t, r"^numeric", "decimal"))
-            .when(t.rlike(r"^(integer|int|int4|serial)$"), F.lit("int"))
+            .when(t.rlike(r"^(int|int4|serial)$"), F.lit("int"))
             .when(t.rlike(r"^(bigint|int8|bigserial)$"), F.lit("bigint"))
             .when(t.rlike(r"^(smallint|int2|smallserial)$"), F.lit("smallint"))
             .otherwise(t))
@@ -404,7 +402,7 @@ def misfits(ds: DumpSet) -> DataFrame:
     n = F.regexp_extract("target_type", r"^(?:var)?char\((\d+)\)$", 1).try_cast("int")
     bad = (F.when(n.isNotNull(), F.length(v) > n)
            .when(F.col("target_type") == "datetime", v.try_cast("timestamp").isNull())
-           .when(F.col("target_type").isin("int", "smallint"), v.try_cast("int").isNull())
+           .when(F.col("target_type").isin("integer", "int", "smallint"), v.try_cast("int").isNull())
            .when(F.col("target_type") == "bigint", v.try_cast("bigint").isNull())
            .otherwise(F.lit(False)))
     return x.withColumn("_misfit", v.isNotNull() & F.coalesce(bad, F.lit(False)))

@@ -18,7 +18,7 @@ from kiln.spec import TableSpec
 
 # One CSV field followed by its comma: a double-quoted field with doubled
 # quotes inside, or raw text up to the next comma.
-CSV_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
+CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*),'
 BOM = "﻿"
 
 

@@ -336,8 +336,11 @@ IDENT_RE = r'(?:\[[^\]]*\]|"[^"]*"|`[^`]*`|[^\s(.,;]+)'
 QUALIFIED_RE = rf"({IDENT_RE}(?:\s*\.\s*{IDENT_RE})*)"
 INSERT_SQL = (rf"(?is)^\s*INSERT\s+INTO\s+{QUALIFIED_RE}\s*(\((?:[^()'\"`\[\]]|\[[^\]]*\]|`[^`]*`|\"[^\"]*\")*\))?"
               r"\s*VALUES\s*(.*?)\s*;?\s*$")
-TUPLE_RE = r"\(((?:'(?:[^']|'')*'|[^'()])*)\)"
-VALUE_RE = r"\s*('(?:[^']|'')*'|[^,']*?)\s*,"
+# Possessive repeats keep long literals off the matcher's stack.
+LITERAL_RE = r"'[^']*+(?:''[^']*+)*+'"
+CALL_RE = rf"\((?:{LITERAL_RE}|[^'()]++)*+\)"
+TUPLE_RE = rf"\(((?:{LITERAL_RE}|[^'()]++|{CALL_RE})*+)\)"
+VALUE_RE = rf"\s*({LITERAL_RE}|[^,'()]*+{CALL_RE}[^,'()]*?|[^,']*?)\s*,"
 
 
 def insert_tuples(stmts: DataFrame) -> DataFrame:

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiln.functions.text import xml_unescape
-from kiln.spec import QA_FILE_STEMS, QA_TABLES, TableSpec
+from kiln.spec import QA_TABLES, TableSpec
 
-ROW_ELEMENT = r"^\s*<row\s.*/>\s*$"
+ROW_ELEMENT = r"(?s)^\s*<row\s.*/>\s*$"
 ATTRIBUTE = r'([A-Za-z_][A-Za-z0-9_.:-]*)="([^"]*)"'
 
 NAMES = "_attr_names"
@@ -86,8 +86,7 @@ def qa_rows(lines: DataFrame, table: str | None = None) -> DataFrame:
     """
     out = lines
     if table is not None:
-        stem = next(s for s in QA_FILE_STEMS if s.lower() == table)
-        out = out.filter(F.col("file") == F.lit(f"{stem}.xml"))
+        out = out.filter(F.lower("file") == F.lit(f"{table}.xml"))
     out = out.withColumn("table_name", table_of_file(F.col("file")))
     out = out.filter(F.col("table_name").isin(list(QA_TABLES)))
     return row_elements(out)

@@ -118,3 +118,35 @@ def test_first_per_key_keeps_first_row_and_every_null_key_row(spark):
     df = spark.createDataFrame(rows, "site string, Id int, line_no long, v string")
     got = Counter(tuple(r) for r in first_per_key(df, ["site", "Id"], "line_no").collect())
     assert got == Counter([r for r in rows if r[3] != "late"])
+
+
+def test_xml_rows_survive_ordinary_text(spark):
+    from kiln.sources.xml_rows import read_table
+    line = '  <row Id="1" PostTypeId="1" Body="it&#39;s &#x2019; &amp;lt; &#38;gt; &#128512; &#zz;\x85" />'
+    lines = spark.createDataFrame([("s", "posts.xml", 3, line)], "site string, file string, line_no long, line string")
+    assert [r.Body for r in read_table(lines, "posts").collect()] == ["it's ’ &lt; &gt; \U0001F600 &#zz;\x85"]
+
+
+def test_long_quoted_fields_are_read_whole(spark):
+    from pyspark.sql import functions as F
+    from kiln.sources.delimited import csv_raw_fields
+    from kiln.sources.dumps import TUPLE_RE, VALUE_RE
+    long = "it''s, (a) \"\" " * 80_000
+    csv = spark.createDataFrame([(f'1,"{long}",2',)], "t string")
+    assert csv.select(csv_raw_fields(F.col("t"))).first()[0] == ["1", f'"{long}"', "2"]
+    sql = spark.createDataFrame([(f"(1, '{long}'), (2, now(), coalesce(1, ')'))",)], "t string")
+    tuples = sql.select(F.regexp_extract_all("t", F.lit(TUPLE_RE), F.lit(1))).first()[0]
+    assert tuples == [f"1, '{long}'", "2, now(), coalesce(1, ')')"]
+    values = spark.createDataFrame([(tuples[1] + ",",)], "t string").select(F.regexp_extract_all("t", F.lit(VALUE_RE), F.lit(1))).first()[0]
+    assert values == ["2", "now()", "coalesce(1, ')')"]
+
+
+def test_insert_lines_name_the_table_they_feed(spark, sf001):
+    from kiln.plans.dumps import classify_dump_lines
+    from kiln.session import read_input
+    from pyspark.sql import functions as F
+    lines = read_input(spark, sf001, "dump_lines").select("dump", F.col("file"), "line_no", F.decode("line", "ISO-8859-1").alias("text"))
+    named = lines.select("dump", "file", F.col("line_no").alias("position"),
+                         F.regexp_extract("text", r"^INSERT INTO \[([^\]]+)\]", 1).alias("want")).where("want != ''")
+    got = classify_dump_lines(spark, sf001).where("kind = 'insert'").join(named, ["dump", "file", "position"]).select("want", "table_name").collect()
+    assert got and all(r.table_name is not None and r.want.lower().replace("_", " ") == r.table_name.lower().replace("_", " ") for r in got)
