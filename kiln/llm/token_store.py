@@ -154,7 +154,9 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     name, data = (found.hash, bytes(found.dictionary)) if found else ("", b"")
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(level=3, dict_data=compression_dictionary(data), write_content_size=True)
+        shared = compression_dictionary(data)
+        shared.precompute_compress(level=3)  # else every frame would digest the dictionary anew
+        packer = zstandard.ZstdCompressor(level=3, dict_data=shared, write_content_size=True)
         for ids, run in coding(batches):
             values = ids.fill_null(-(1 << 63)).to_numpy()
             place = np.searchsorted(cuts, values, side="right").astype(np.int32)
