@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from kiln.llm.bpe import blocks
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 PACK_BYTES = 1 << 20
 PACK_DOCS = 4096
 MAX_RANGES = 10_000
@@ -45,12 +45,13 @@ class CachedEncoder:
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.full = Tokenizer.from_file(tokenizer_file)
         self.full.no_padding()
         self.full.no_truncation()
         self.words = Tokenizer(self.full.model)  # its input is normalized already
-        self.words.pre_tokenizer = self.full.pre_tokenizer
+        self.words.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         vocab = self.full.get_vocab()
         self.size = max(vocab.values()) + 1
         self.ends = np.zeros(self.size, bool)
@@ -60,42 +61,45 @@ class CachedEncoder:
         self.cache: dict[str, bytes] = {}
 
     def _encode_new(self, new: Iterable[str]) -> None:
-        """Add the ids of unseen words to the cache, encoding their parts in long runs."""
-        parts: dict[str, bytes] = {}
-        split = {}
+        """Add the ids of unseen words to the cache, encoding their parts in long runs.
+
+        A part's ids are also those of the word that is equal to it, so both share the cache.
+        """
+        cache, plain, split = self.cache, {}, {}
         for word in new:
-            if max(word) > SIMPLE:
-                self.cache[word] = np.array(self.full.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
-                continue
-            low = word.lower()
-            split[word] = found = [low] if low.isalpha() else self.pattern.findall(low)
-            parts.update(dict.fromkeys(found))
+            if not word.isascii() and max(word) > SIMPLE:
+                cache[word] = np.array(self.full.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
+            elif (low := word.lower()).isalpha():
+                plain[word] = low
+            else:
+                split[word] = self.pattern.findall(low)
+        parts = set(plain.values()).union(*split.values()).difference(cache)
         names = list(parts)
         for i in range(0, len(names), 1000):
             run = names[i:i + 1000]
-            ids = np.array(self.words.encode(" ".join(run), add_special_tokens=False).ids, np.uint32)
+            encoded, = self.words.encode_batch_fast([" ".join(run)], add_special_tokens=False)
+            ids = np.array(encoded.ids, np.uint32)
             cuts = np.flatnonzero(self.ends[ids]) + 1
             if len(cuts) != len(run):
                 raise ValueError("the tokenizer doesn't mark every word's end")
-            start, raw = 0, ids.tobytes()
-            for part, end in zip(run, (4 * cuts).tolist()):
-                parts[part] = raw[start:end]
-                start = end
+            ends, raw = (4 * cuts).tolist(), ids.tobytes()
+            cache.update(zip(run, map(raw.__getitem__, map(slice, [0, *ends], ends))))
+        cache.update(zip(plain, map(cache.__getitem__, plain.values())))
         for word, found in split.items():
-            self.cache[word] = b"".join([parts[p] for p in found])
+            cache[word] = b"".join(map(cache.__getitem__, found))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's token ids, as unsigned 32-bit integers."""
         whole = {i for i, t in enumerate(texts) if SEPARATORS.search(t) or any(a in t for a in self.added)}
         words = [[] if i in whole else t.split() for i, t in enumerate(texts)]
         new = set().union(*words).difference(self.cache)
+        kept = len(self.cache)
         self._encode_new(new)
         encoded = [b"".join(map(self.cache.__getitem__, w)) for w in words]
         for i in whole:
             encoded[i] = np.array(self.full.encode(texts[i], add_special_tokens=False).ids, np.uint32).tobytes()
-        if len(self.cache) > CACHED_WORDS:
-            for word in new:
-                del self.cache[word]
+        while len(self.cache) > max(kept, CACHED_WORDS):
+            self.cache.popitem()
         return encoded
 
 
