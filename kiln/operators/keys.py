@@ -1,4 +1,4 @@
-"""Key checks: first row per key, duplicate and NULL keys, distinct estimates.
+"""Key checks: first row per key, duplicate and NULL keys, distinct counts.
 
 All of these aggregate by key with partial (map-side) aggregation, so a key
 that repeats very often is combined inside each task before the shuffle and
@@ -39,19 +39,11 @@ def key_violations(df: DataFrame, group: list[str], key: str) -> DataFrame:
     return counts.filter((F.col("occurrences") > 1) | F.col(key).isNull())
 
 
-def estimate_distinct(df: DataFrame, group: list[str], key: str, exact_below: int = 1000,
-                      rsd: float = 0.02) -> DataFrame:
-    """Exact ``rows`` and HyperLogLog ``distinct_ids`` per group.
+def distinct_per_group(df: DataFrame, group: list[str], key: str) -> DataFrame:
+    """``rows`` and ``distinct_ids`` (non-NULL values of ``key``) per group.
 
-    Groups with fewer than ``exact_below`` rows are counted exactly in a second
-    pass over those small groups only, so the exact work stays bounded.
+    Rows are counted per key value first, so neither a large group nor a
+    frequent value gathers its rows in one task.
     """
-    stats = df.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(F.col(key), rsd).alias("_approx"))
-    small = stats.filter(F.col("rows") < exact_below).select(*group)
-    exact = (df.join(small, group, "left_semi")
-             .groupBy(*group).agg(F.count_distinct(F.col(key)).alias("_exact")))
-    return (stats.join(exact, group, "left")
-            .select(*group, "rows",
-                    F.coalesce(F.col("_exact"), F.col("_approx")).cast("long").alias("distinct_ids")))
+    per_key = df.groupBy(*group, key).agg(F.count(F.lit(1)).alias("_n"))
+    return per_key.groupBy(*group).agg(F.sum("_n").alias("rows"), F.count(key).alias("distinct_ids"))

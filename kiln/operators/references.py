@@ -71,8 +71,8 @@ def drop_orphans(spark: SparkSession, tables: dict[str, DataFrame], references,
     """Remove rows with a dangling non-NULL reference, repeating until nothing changes.
 
     A row whose parent is removed is removed too.  Tables are settled parents
-    first; a table that references itself is iterated to a fixed point, with
-    its kept rows checkpointed each round so the plan does not grow.  Returns
+    first; a table that references itself is iterated to a fixed point over its
+    keys and references alone, checkpointed each round so the plan does not grow.  Returns
     (kept tables, report of kept_rows and dropped_rows per group and table).
     """
     ensure_checkpoint_dir(spark)
@@ -87,18 +87,18 @@ def drop_orphans(spark: SparkSession, tables: dict[str, DataFrame], references,
             df = _drop_dangling(df, col, kept[parent], group, row_key, parent_key)
         inner = [col for c, col, p in references if c == name and p == name]
         if inner:
-            df = df.checkpoint()
-            n = df.count()
-            while True:
-                nxt = df
+            columns = list(dict.fromkeys([*group, row_key, parent_key, *inner]))
+            loaded = left = df.select(*columns).checkpoint()
+            before, n = None, loaded.count()
+            while n != before:
+                settled = left
                 for col in inner:
-                    nxt = _drop_dangling(nxt, col, df, group, row_key, parent_key)
-                nxt = nxt.checkpoint()
-                m = nxt.count()
-                df = nxt
-                if m == n:
-                    break
-                n = m
+                    left = _drop_dangling(left, col, settled, group, row_key, parent_key)
+                left = left.checkpoint()
+                before, n = n, left.count()
+            row = [*group, row_key]
+            dropped = loaded.select(*row).distinct().join(left.select(*row).distinct(), row, "left_anti")
+            df = df.join(dropped.dropna(subset=row), row, "left_anti")
         kept[name] = df
     report = _union([
         tables[name].select(*group, F.lit(name).alias("table_name"), F.lit(1).alias("_loaded"),

@@ -162,12 +162,14 @@ class DumpSet:
 
 def value_of(column: str) -> Column:
     """A row's value for ``column``, matched by name in its statement's column list."""
-    pos = F.array_position(F.col("columns"), F.lit(column)).cast("int")
-    return F.when(pos > 0, F.try_element_at(F.col("values"), pos))
+    return value_at(F.lit(column))
 
 
 def value_at(column: Column) -> Column:
-    pos = F.array_position(F.col("columns"), column).cast("int")
+    """Like ``value_of`` for a name in a column; a name that differs in case only serves if no other matches."""
+    exact = F.array_position(F.col("columns"), column)
+    folded = F.array_position(F.transform("columns", F.lower), F.lower(column))
+    pos = F.when(exact > 0, exact).otherwise(folded).cast("int")
     return F.when(pos > 0, F.try_element_at(F.col("values"), pos))
 
 
@@ -503,6 +505,15 @@ def export_dump_for_sqlite(spark: SparkSession, base_dir: str) -> DataFrame:
     return _insert_export(spark, base_dir, "sqlite", "dump_sqlite")
 
 
+def number_items(items: DataFrame) -> DataFrame:
+    """Add ``seq``: each item's place in its file, by ``line_no`` and then ``_sub``, counted from 1."""
+    per_line = items.groupBy(*FILE, "line_no").agg(F.count(F.lit(1)).alias("_items"))
+    per_line = running_sum(per_line, FILE, "line_no", F.col("_items"), "_before", inclusive=False)
+    place = F.row_number().over(Window.partitionBy(*FILE, "line_no").orderBy("_sub"))
+    return (items.withColumn("_place", place).join(per_line.drop("_items"), [*FILE, "line_no"])
+            .withColumn("seq", F.col("_before") + F.col("_place")).drop("_before", "_place"))
+
+
 def export_dump_for_cockroach(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge runs of consecutive single-table INSERTs into statements of at most 500.
 
@@ -530,8 +541,7 @@ def export_dump_for_cockroach(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.lit(None).cast("string").alias("_key"), F.lit(None).cast("string").alias("_head"),
                       F.lit(None).cast("string").alias("_values")))
     items = stmts.unionByName(others)
-    items = items.withColumn("_ord", F.col("line_no") * F.lit(1 << 20) + F.col("_sub") + 1)
-    items = ordinal(items, FILE, "_ord", "seq")
+    items = number_items(items)
     prev = items.select(*FILE, (F.col("seq") + 1).alias("seq"), F.col("_key").alias("_prev_key"))
     items = items.join(prev, [*FILE, "seq"], "left")
     starts = (F.col("_key").isNull() | F.col("_prev_key").isNull() | (F.col("_key") != F.col("_prev_key")))

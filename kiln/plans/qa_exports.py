@@ -31,8 +31,17 @@ def _tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     return {name: xml_rows.read_table(lines, name, keep=("site", "line_no")) for name in QA_TABLES}
 
 
-def _sites(spark: SparkSession, base_dir: str) -> list[str]:
-    return sorted(r.site for r in qa_lines(spark, base_dir).select("site").distinct().collect())
+def present_tables(spark: SparkSession, base_dir: str) -> list[tuple[str, str]]:
+    """(site, table) for every table that a site has a file of, in the order tables are declared."""
+    found = qa_lines(spark, base_dir).select("site", xml_rows.table_of_file(F.col("file")).alias("t")).distinct().collect()
+    order = list(QA_TABLES)
+    return sorted(((r.site, r.t) for r in found if r.t in QA_TABLES), key=lambda x: (x[0], order.index(x[1])))
+
+
+def copy_head(name: str) -> str:
+    """The line that opens a table's COPY block, with names quoted as in its CREATE TABLE."""
+    columns = ", ".join(scripts.quote_ident(c, "postgres") for c in QA_TABLES[name].names)
+    return f"COPY {scripts.quote_ident(name, 'postgres')} ({columns}) FROM stdin;"
 
 
 def export_qa_site_copy_script(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,15 +50,14 @@ def export_qa_site_copy_script(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = _union([df.select("site", F.lit(name).alias("table_name"), F.col("Id").alias("id"), "line_no",
                               scripts.copy_line(QA_TABLES[name]).alias("line"))
                     for name, df in tables.items()])
-    sites = _sites(spark, base_dir)
+    present = present_tables(spark, base_dir)
     base = output_path(spark, "exports", "qa_copy", run_id())
     order = {name: i for i, name in enumerate(QA_TABLES)}
     scripts.write_small_part(spark, f"{base}/01-schema",
-                             [(s, scripts.create_table(spec, "postgres", primary_key=True))
-                              for s in sites for spec in QA_TABLES.values()], ["site"])
+                             [(s, scripts.create_table(QA_TABLES[name], "postgres", primary_key=True))
+                              for s, name in present], ["site"])
     tnum = F.create_map(*[x for k, v in order.items() for x in (F.lit(k), F.lit(v))])
-    heads = [(s, name, f"COPY {name} ({', '.join(spec.names)}) FROM stdin;")
-             for s in sites for name, spec in QA_TABLES.items()]
+    heads = [(s, name, copy_head(name)) for s, name in present]
     framed = _union([
         spark.createDataFrame([(s, t, 0, 0, h) for s, t, h in heads] + [(s, t, 2, 0, "\\.") for s, t, _ in heads],
                               "site string, table_name string, _part int, line_no long, text string"),
@@ -57,8 +65,8 @@ def export_qa_site_copy_script(spark: SparkSession, base_dir: str) -> DataFrame:
     framed = framed.withColumn("_t", F.try_element_at(tnum, F.col("table_name")))
     scripts.write_text_part(framed, f"{base}/02-data", ["_t", "_part", "line_no"], partition_by=["site"])
     scripts.write_small_part(spark, f"{base}/03-indexes",
-                             [(s, ix) for s in sites for spec in QA_TABLES.values()
-                              for ix in scripts.create_indexes(spec, "postgres")], ["site"])
+                             [(s, ix) for s, name in present
+                              for ix in scripts.create_indexes(QA_TABLES[name], "postgres")], ["site"])
     return lines.select("site", "table_name", "id", "line")
 
 
@@ -75,16 +83,16 @@ def export_qa_site_insert_script(spark: SparkSession, base_dir: str) -> DataFram
         parts.append(scripts.insert_batches(numbered, ["site"], "_ord", scripts.value_tuple(spec, "mysql"), head)
                      .withColumn("table_name", F.lit(name)))
     out = _union(parts).select("site", "table_name", "batch_no", "row_count", "statement")
-    sites = _sites(spark, base_dir)
+    present = present_tables(spark, base_dir)
     base = output_path(spark, "exports", "qa_mysql", run_id())
     scripts.write_small_part(spark, f"{base}/01-schema",
-                             [(s, scripts.create_table(spec, "mysql", table=STEM[n], primary_key=True))
-                              for s in sites for n, spec in QA_TABLES.items()], ["site"])
+                             [(s, scripts.create_table(QA_TABLES[n], "mysql", table=STEM[n], primary_key=True))
+                              for s, n in present], ["site"])
     scripts.write_text_part(out.withColumnRenamed("statement", "text"), f"{base}/02-data",
                             ["table_name", "batch_no"], partition_by=["site"])
     scripts.write_small_part(spark, f"{base}/03-indexes",
-                             [(s, ix) for s in sites for n, spec in QA_TABLES.items()
-                              for ix in scripts.create_indexes(spec, "mysql", table=STEM[n], text_prefix=191)],
+                             [(s, ix) for s, n in present
+                              for ix in scripts.create_indexes(QA_TABLES[n], "mysql", table=STEM[n], text_prefix=191)],
                              ["site"])
     return out
 

@@ -157,7 +157,7 @@ def _all_ids(lines: DataFrame) -> DataFrame:
 def estimate_distinct_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact rows and estimated distinct Ids per table (exact below 1000 rows)."""
     rows = _all_ids(qa_lines(spark, base_dir))
-    return key_ops.estimate_distinct(rows, ["site", "table_name"], "Id", exact_below=1000)
+    return key_ops.distinct_per_group(rows, ["site", "table_name"], "Id")
 
 
 def find_orphans(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -254,6 +254,8 @@ def classify(decoded: DataFrame, tags: list[str]) -> DataFrame:
 
 # COPY blocks -----------------------------------------------------------------
 
+#: What a COPY header names as its delimiter, in the older and the newer form of the clause.
+COPY_DELIMITER = r"(?i)\bDELIMITERS?\s+(?:AS\s+)?E?'(\\t|[^'])'"
 COPY_HEADER_SQL = r"(?i)^COPY\s+((?:\"[^\"]*\"|[^\s(])+)\s*\(([^)]*)\)\s*FROM\s+stdin"
 
 
@@ -271,21 +273,24 @@ def split_qualified(name: Column) -> tuple[Column, Column]:
 
 
 def copy_blocks(classified: DataFrame) -> DataFrame:
-    """COPY header lines: dump, file, header line_no, spelling, table (bare), columns."""
+    """COPY header lines: dump, file, header line_no, spelling, table (bare), columns, delimiter."""
     h = classified.filter(F.col("is_header"))
     spelling = F.regexp_extract("_ptext", COPY_HEADER_SQL, 1)
     qual, bare = split_qualified(spelling)
     cols = F.transform(F.split(F.regexp_extract("_ptext", COPY_HEADER_SQL, 2), ","),
                        lambda c: unquote_ident(F.trim(c)))
+    given = F.regexp_extract("_ptext", COPY_DELIMITER, 1)
+    delimiter = F.when(given.isin("", "\\t"), F.lit("\t")).otherwise(given)
     return h.select(*FILE, F.col("line_no").alias("header_line"), spelling.alias("spelling"),
-                    qual.alias("qualifier"), bare.alias("table"), cols.alias("columns"))
+                    qual.alias("qualifier"), bare.alias("table"), cols.alias("columns"), delimiter.alias("delimiter"))
 
 
-def copy_fields(text: Column) -> Column:
-    """Fields of a COPY line: split on tabs not escaped by a backslash, then decoded."""
+def copy_fields(text: Column, delimiter: Column) -> Column:
+    """Fields of a COPY line: split on delimiters not escaped by a backslash, then decoded."""
     odd_tail = text.rlike(r"(^|[^\\])(\\\\)*\\$")
-    padded = F.concat(F.when(odd_tail, F.concat(text, F.lit("\\"))).otherwise(text), F.lit("\t"))
-    raw = F.regexp_extract_all(padded, F.lit(r"((?:[^\\\t]++|\\.)*+)\t"), 1)
+    padded = F.concat(F.when(odd_tail, F.concat(text, F.lit("\\"))).otherwise(text), delimiter)
+    sign = F.concat(F.lit(r"\Q"), delimiter, F.lit(r"\E"))
+    raw = F.regexp_extract_all(padded, F.concat(F.lit(r"((?:[^\\"), sign, F.lit(r"]++|\\.)*+)"), sign), 1)
     return F.transform(raw, lambda f: F.when(f == F.lit("\\N"), F.lit(None)).otherwise(copy_unescape(f)))
 
 
@@ -302,7 +307,7 @@ def copy_rows(classified: DataFrame) -> DataFrame:
     return (data.join(blocks, [*FILE, "header_line"], "inner")
             .select(*FILE, "line_no", "header_line", "spelling", "qualifier", "table", "columns",
                     (F.col("line_no") - F.col("header_line")).alias("row_no"),
-                    copy_fields(F.col("_ptext")).alias("fields")))
+                    copy_fields(F.col("_ptext"), F.col("delimiter")).alias("fields")))
 
 
 # Statements ------------------------------------------------------------------

@@ -11,6 +11,8 @@ a long-running deployment uses a processing-time trigger instead.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +20,19 @@ from kiln.plans.trips import PICKUP, monthly_summary
 from kiln.session import checkpoint_root, output_path, read_input, run_id
 from kiln.sinks.layout import month_of
 from kiln.sources import xml_rows
-from kiln.spec import QA_FILE_STEMS, QA_TABLES
+from kiln.spec import QA_TABLES
+
 
+#: Files that one batch takes in; more wait for the next.
+FILES_PER_BATCH = 1000
 
-def _file_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+
+def _file_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The table as a stream of files, whether it is one file or a folder of part files."""
     schema = read_input(spark, base_dir, name).schema
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(base_dir))
+            .parquet(f"{base_dir.rstrip('/')}/{name}.parque[t]"))  # only a pattern may name a single file
 
 
 def ingest_trips(spark: SparkSession, base_dir: str, layout: str, checkpoint: str) -> None:
@@ -68,20 +74,11 @@ def stream_qa_xml_ingest(spark: SparkSession, base_dir: str, root: str | None =
     root = root or output_path(spark, "stream", rid, "qa")
     checkpoint = checkpoint or f"{checkpoint_root(spark)}/stream-qa-{rid}"
     ingest_qa_tables(spark, base_dir, root, checkpoint)
-    stems = {f"{s}.xml": s.lower() for s in QA_FILE_STEMS}
-    present = (read_input(spark, base_dir, "qa_xml_lines").select("site", "file").distinct()
-               .withColumn("table_name", F.try_element_at(
-                   F.create_map(*[x for k, v in stems.items() for x in (F.lit(k), F.lit(v))]), F.col("file")))
-               .filter(F.col("table_name").isNotNull()).select("site", "table_name").distinct())
-    counts = None
-    for name in QA_TABLES:
-        try:
-            part = spark.read.parquet(f"{root}/{name}").groupBy("site").agg(F.count(F.lit(1)).alias("row_count"))
-        except Exception:
-            continue
-        part = part.withColumn("table_name", F.lit(name))
-        counts = part if counts is None else counts.unionByName(part)
-    if counts is None:
-        return present.withColumn("row_count", F.lit(0).cast("long"))
+    present = (read_input(spark, base_dir, "qa_xml_lines")
+               .select("site", xml_rows.table_of_file(F.col("file")).alias("table_name")).distinct()
+               .filter(F.col("table_name").isin(list(QA_TABLES))))
+    saved = [spark.read.schema("Id long, site string").parquet(f"{root}/{name}").select("site", F.lit(name).alias("table_name"))
+             for name in QA_TABLES]
+    counts = reduce(DataFrame.unionByName, saved).groupBy("site", "table_name").agg(F.count(F.lit(1)).alias("row_count"))
     return (present.join(counts, ["site", "table_name"], "left")
             .select("site", "table_name", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")))

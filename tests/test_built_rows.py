@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 import io
+import os
 import re
 import xml.etree.ElementTree as ET
 from collections import Counter
@@ -17,8 +18,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from kiln.plans import dumps, flat, qa_site
+from kiln.operators import references
+from kiln.plans import dumps, flat, qa_exports, qa_site, trips
 from kiln.session import read_input
+from kiln.sinks import scripts
+from kiln.sinks.layout import month_of
+from kiln.spec import QA_TABLES
+from kiln.streaming import ingest
 
 
 def _dump_folder(tmp_path, dump: str, file: str, lines: list[str]) -> str:
@@ -150,3 +156,47 @@ def test_insert_lines_name_the_table_they_feed(spark, sf001):
                          F.regexp_extract("text", r"^INSERT INTO \[([^\]]+)\]", 1).alias("want")).where("want != ''")
     got = classify_dump_lines(spark, sf001).where("kind = 'insert'").join(named, ["dump", "file", "position"]).select("want", "table_name").collect()
     assert got and all(r.table_name is not None and r.want.lower().replace("_", " ") == r.table_name.lower().replace("_", " ") for r in got)
+
+
+def test_copy_block_with_its_own_delimiter(spark, tmp_path):
+    # Made-up dump rows: "|" and "," part the fields, tabs belong to them.
+    base = _dump_folder(tmp_path, "d", "a.sql", [
+        "COPY t (a, b) FROM stdin WITH DELIMITER '|';", "x\ty|\\N", "p\\|q|r", "\\.",
+        "COPY u (a, b) FROM stdin (DELIMITER ',');", "1,2", "\\."])
+    rows = dumps.DumpSet(spark, base).copy_rows.orderBy("line_no").collect()
+    assert [r.fields for r in rows] == [["x\ty", None], ["p|q", "r"], ["1", "2"]]
+
+
+def test_values_match_columns_that_differ_in_case(spark):
+    rows = spark.createDataFrame([(["EMP_NO", "Name", "name"], ["7", "A", "b"])], "columns array<string>, values array<string>")
+    assert rows.select(dumps.value_of("emp_no"), dumps.value_of("name"), dumps.value_of("other")).first() == ("7", "b", None)
+
+
+def test_items_are_numbered_in_order_at_any_statement_number(spark):
+    items = [(1, -1), (2, 1 << 20), (2, (1 << 20) + 1), (3, -1), (3, (1 << 20) + 2), (70_000, -1)]
+    df = spark.createDataFrame([("d", "f", *i) for i in reversed(items)], "dump string, file string, line_no long, _sub long")
+    assert [(r.line_no, r._sub) for r in dumps.number_items(df).orderBy("seq").collect()] == items
+    assert [r.seq for r in dumps.number_items(df).orderBy("seq").collect()] == [1, 2, 3, 4, 5, 6]
+
+
+def test_streams_read_tables_of_several_part_files(spark, tmp_path):
+    rows = read_input(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001", "trips")
+    rows.repartition(3).write.parquet(str(tmp_path / "trips.parquet"))
+    streamed = ingest.stream_trips_ingest(spark, str(tmp_path), str(tmp_path / "out"), str(tmp_path / "log"))
+    again = ingest.stream_trips_ingest(spark, str(tmp_path), str(tmp_path / "out"), str(tmp_path / "log"))
+    whole = sorted(map(str, trips.monthly_summary(rows.withColumn("pickup_month", month_of(rows[trips.PICKUP]))).collect()))
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, again.collect())) == whole
+
+
+def test_copy_script_names_match_the_schema():
+    for name, spec in QA_TABLES.items():
+        created = re.findall(r'"[^"]+"', scripts.create_table(spec, "postgres"))
+        assert re.findall(r'"[^"]+"', qa_exports.copy_head(name)) == created
+
+
+def test_rows_below_a_removed_parent_are_removed(spark):
+    posts = spark.createDataFrame([("s", 1, None, "a"), ("s", 2, 9, "b"), ("s", 3, 2, "c"), ("s", 4, 3, "d"), ("s", None, 1, "e")],
+                                  "site string, id int, parent int, body string")
+    kept, report = references.drop_orphans(spark, {"posts": posts}, [("posts", "parent", "posts")], ["site"], "id", "id")
+    assert {r.body for r in kept["posts"].collect()} == {"a", "e"}
+    assert [(r.kept_rows, r.dropped_rows) for r in report.collect()] == [(2, 3)]
