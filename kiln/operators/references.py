@@ -98,7 +98,8 @@ def drop_orphans(spark: SparkSession, tables: dict[str, DataFrame], references,
                 before, n = n, left.count()
             row = [*group, row_key]
             dropped = loaded.select(*row).distinct().join(left.select(*row).distinct(), row, "left_anti")
-            df = df.join(dropped.dropna(subset=row), row, "left_anti")
+            # Other tables may refer to this one, so the whole rows are written once.
+            df = df.join(dropped.dropna(subset=row), row, "left_anti").checkpoint()
         kept[name] = df
     report = _union([
         tables[name].select(*group, F.lit(name).alias("table_name"), F.lit(1).alias("_loaded"),
