@@ -155,7 +155,7 @@ def _all_ids(lines: DataFrame) -> DataFrame:
 
 
 def estimate_distinct_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact rows and estimated distinct Ids per table (exact below 1000 rows)."""
+    """Rows and distinct Ids per table, both exact."""
     rows = _all_ids(qa_lines(spark, base_dir))
     return key_ops.distinct_per_group(rows, ["site", "table_name"], "Id")
 
