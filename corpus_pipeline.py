@@ -30,10 +30,16 @@ def drop_repeated_runs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies, by fingerprints of 4-word shingles within 4 bits."""
-    groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep the first document of each group of near copies, by fingerprints of 4-word shingles within 4 bits.
+
+    First means the smallest id; a NULL id comes last.  Rows are told apart
+    by a number of their own, so ids may be missing or repeat.
+    """
+    rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-rows")  # saved, the numbers stay the same
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), F.col("__row").alias("row"))
+    groups = simhash.near_duplicates(rows.select(place.alias("place"), "text"), shingle=4, distance=4, id_col="place")
+    first = groups.where("place = component_id").select(F.col("place.row").alias("__row"))
+    return rows.join(first, "__row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
