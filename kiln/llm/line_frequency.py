@@ -75,7 +75,8 @@ def judge(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5, ho
     Copies of a text count once.  NULL is a host like any other, and a NULL text
     has no words.  Repeated rows each get the same result.
     """
-    measured = saved(measure(docs, id_col, text_col, host_col), "line-measures")
+    # Saved, so that a row keeps its number in every later use.
+    measured = saved(measure(docs, id_col, text_col, host_col).withColumn("row", F.monotonically_increasing_id()), "line-measures")
     # Hashes of lines and texts, per host.  Counting distinct pairs first splits the hot lines and hosts.
     host = F.coalesce(F.xxhash64("host", F.col("host").isNull()), F.lit(0))
     pairs = measured.select(host.alias("host"), F.col("key.hash").alias("hash"), "lines")
@@ -83,11 +84,11 @@ def judge(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5, ho
     lines = pairs.select("host", "hash", F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line")).distinct()
     counts = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > host_texts)
     common = counts.join(texts, "host").where(F.col("n") > F.col("texts") * host_share).select("host", "line")
-    placed = measured.select("key", host.alias("host"), F.inline("lines")).groupBy("key", "host", "line").agg(F.sum("words").alias("words"))
-    removed = placed.join(common, ["host", "line"]).groupBy("key").agg(F.sum("words").alias("removed"))
+    placed = measured.select("row", host.alias("host"), F.inline("lines")).groupBy("row", "host", "line").agg(F.sum("words").alias("words"))
+    removed = placed.join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("removed"))
 
     left = F.col("n_words") - F.coalesce("removed", F.lit(0))
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > F.col("n_words") * most_repeated)
-    return measured.drop("lines", "host").join(removed, "key", "left").select(
+    return measured.drop("lines", "host").join(removed, "row", "left").select(
         F.col("key.id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & (left >= F.col("n_words") * least_left)).alias("kept"), left.alias("n_words_left"))
