@@ -62,14 +62,15 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hos
                        let(words, of_words).alias("w"), let(with_words, of_lines).alias("l")).select("key", "host", "n_symbols", "w.*", "l.*")
 
 
-def judge(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5, host_share: float = 0.05, host_texts: int = 20,
+def judge(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5, host_share: float = 0.05, host_texts: int = 2,
           least_left: float = 0.5, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """Measures and a verdict for every document.
 
     ``base_failed`` is set for texts of fewer than ``least_words`` words and for
     those with more than ``most_repeated`` of their words in repeated windows of three.
     A line is removed if more than ``host_share`` of the host's distinct texts, and
-    more than ``host_texts`` of them, have it.  A document is rejected if less
+    more than ``host_texts`` of them, have it; the latter only keeps the share
+    from deciding over a text or two.  A document is rejected if less
     than ``least_left`` of its words remain.  ``kept`` is the verdict.
 
     Copies of a text count once.  NULL is a host like any other, and a NULL text
