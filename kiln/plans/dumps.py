@@ -71,16 +71,17 @@ class DumpSet:
         return dp.classify(self.decoded, tags).drop("line").checkpoint()
 
     @cached_property
-    def statements(self) -> DataFrame:
-        return dp.statements(self.classified)
+    def pieces(self) -> DataFrame:
+        return dp.statement_pieces(self.classified)
 
     @cached_property
     def created(self) -> DataFrame:
-        return dp.created_tables(self.statements)
+        return dp.created_tables(self.pieces)
 
     @cached_property
     def tuples(self) -> DataFrame:
-        return dp.insert_tuples(self.statements)
+        # Numbering and heads read the runs several times.
+        return dp.insert_tuples(dp.insert_runs(self.pieces).checkpoint())
 
     @cached_property
     def copy_rows(self) -> DataFrame:
@@ -525,8 +526,8 @@ def export_dump_for_cockroach(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     ds = DumpSet(spark, base_dir)
     cl = ds.classified
-    with_ins = ds.statements.filter(F.col("stmt_kind") == "insert").select(*FILE).distinct()
-    stmts = (ds.statements.filter(F.col("stmt_kind") == "insert").join(with_ins, FILE, "left_semi")
+    with_ins = ds.pieces.filter(F.col("stmt_kind") == "insert").select(*FILE).distinct()
+    stmts = (dp.whole_statements(ds.pieces, "insert")
              .select(*FILE, F.col("first_line").alias("line_no"), "stmt_no", "text"))
     head = F.regexp_extract("text", r"(?is)^\s*(.*?)\s*VALUES\b", 1)
     has_list = head.rlike(r"\)\s*$")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.functions.fsm import run_machine
-from kiln.functions.scan import carry_forward, running_sum
+from kiln.functions.scan import carry_forward, ordinal, running_sum
 from kiln.functions.text import copy_unescape
 
 FILE = ["dump", "file"]
@@ -110,6 +110,7 @@ CREATE_START = re.compile(r"(?i)CREATE\s+TABLE\b")
 INCLUDE_RE = re.compile(INCLUDE)
 NONSPACE = re.compile(r"\S")
 STMT_SPECIAL = re.compile(r"['$;]|--|/\*")
+QUOTED_NAME = re.compile(r'"[^"]*"|`[^`]*`|\[[^\]]*\]')
 DOLLAR = re.compile(r"\$([A-Za-z_][A-Za-z0-9_]*)?\$")
 DOLLAR_TAGS = r"\$([A-Za-z_][A-Za-z0-9_]*)?\$"
 
@@ -123,14 +124,16 @@ def scan_line(state: str, text: str):
     INSERT, CREATE TABLE or other statement (suffix Q: inside a quoted
     literal), B:x in a block comment, D:tag:x in a dollar-quoted body.
     Returns (state, kind, is_copy_header, n_starts, segments) where segments
-    are (continues, statement kind, text) pieces of INSERT and CREATE TABLE
-    statements on this line.
+    are (continues, statement kind, text, opened) pieces of INSERT and CREATE
+    TABLE statements on this line; opened is how many more parentheses an
+    INSERT's piece opens than it closes, outside literals, comments and quoted names.
     """
     if state == "C":
         if text.rstrip() == "\\.":
             return "N", "other", False, 0, []
         return "C", "copy", False, 0, []
-    segs: list[tuple[bool, str, str]] = []
+    segs: list[tuple[bool, str, str, int]] = []
+    opened = 0
     seg_start, seg_kind, cont = None, None, False
     if state in ("I", "IQ", "SC", "SCQ") or state in ("B:I", "B:SC"):
         seg_start, cont = 0, True
@@ -157,6 +160,7 @@ def scan_line(state: str, text: str):
                 break
             if INSERT_START.match(text, i):
                 state, seg_start, seg_kind, cont, kind = "I", i, "insert", False, "insert"
+                opened = 0
                 starts += 1
                 i += 6
                 continue
@@ -169,6 +173,9 @@ def scan_line(state: str, text: str):
             continue
         if state in ("I", "SC", "SO"):
             m = STMT_SPECIAL.search(text, i)
+            if state == "I":
+                plain = QUOTED_NAME.sub("", text[i:m.start() if m else n])
+                opened += plain.count("(") - plain.count(")")
             if not m:
                 break
             i = m.start()
@@ -177,12 +184,12 @@ def scan_line(state: str, text: str):
                 state, i = state + "Q", i + 1
             elif c == ";":
                 if seg_start is not None:
-                    segs.append((cont, seg_kind, text[seg_start:i + 1]))
+                    segs.append((cont, seg_kind, text[seg_start:i + 1], opened))
                     seg_start, cont = None, False
                 state, i = "N", i + 1
             elif c == "-":
                 if seg_start is not None:
-                    segs.append((cont, seg_kind, text[seg_start:i]))
+                    segs.append((cont, seg_kind, text[seg_start:i], opened))
                     seg_start = None
                 break
             elif c == "/":
@@ -218,13 +225,13 @@ def scan_line(state: str, text: str):
             continue
         break
     if seg_start is not None:
-        segs.append((cont, seg_kind, text[seg_start:]))
+        segs.append((cont, seg_kind, text[seg_start:], opened))
     return state, kind, header, starts, segs
 
 
 def _step(state, row):
     state, kind, header, starts, segs = scan_line(state, row["_ptext"] or "")
-    pieces = [["1" if c else "0", k, t] for c, k, t in segs]
+    pieces = [["1" if c else "0", k, t, str(o)] for c, k, t, o in segs]
     return state, {"kind": kind, "is_header": header, "n_starts": starts,
                    "segs": json.dumps(pieces), "state_after": state}
 
@@ -312,11 +319,11 @@ def copy_rows(classified: DataFrame) -> DataFrame:
 
 # Statements ------------------------------------------------------------------
 
-def statements(classified: DataFrame) -> DataFrame:
-    """INSERT and CREATE TABLE statements, assembled from their line pieces.
+def statement_pieces(classified: DataFrame) -> DataFrame:
+    """The part of each line that belongs to an INSERT or CREATE TABLE statement.
 
-    A statement's pieces are gathered only with each other.  Output: dump,
-    file, stmt_no (per file, from 0), stmt_kind, first_line, text.
+    Output: dump, file, stmt_no (per file, from 0), stmt_kind, line_no,
+    text, opened (parentheses left open, see ``scan_line``).
     """
     x = running_sum(classified.filter(F.col("segs") != F.lit("[]")), FILE, "line_no",
                     F.col("n_starts"), "_starts_before", inclusive=False)
@@ -325,22 +332,31 @@ def statements(classified: DataFrame) -> DataFrame:
                                        F.lit(0)))
     segs = x.select(*FILE, "line_no", "_starts_before", "_fc",
                     F.posexplode("_segs").alias("_i", "_seg"))
-    segs = segs.withColumn("_cont", F.try_element_at("_seg", F.lit(1)) == F.lit("1")).withColumn(
-        "stmt_no", F.when(F.col("_cont"), F.col("_starts_before") - 1)
-        .otherwise(F.col("_starts_before") + F.col("_i") - F.col("_fc")))
-    return (segs.groupBy(*FILE, "stmt_no")
-            .agg(F.min(F.when(~F.col("_cont"), F.try_element_at("_seg", F.lit(2)))).alias("stmt_kind"),
-                 F.min("line_no").alias("first_line"),
-                 F.array_sort(F.collect_list(F.struct("line_no", "_i", F.try_element_at("_seg", F.lit(3)).alias("t"))))
-                 .alias("_parts"))
-            .select(*FILE, "stmt_no", F.coalesce("stmt_kind", F.lit("insert")).alias("stmt_kind"),
-                    "first_line", F.array_join(F.transform("_parts", lambda p: p["t"]), "\n").alias("text")))
+    cont = F.try_element_at("_seg", F.lit(1)) == F.lit("1")
+    stmt_no = F.when(cont, F.col("_starts_before") - 1).otherwise(F.col("_starts_before") + F.col("_i") - F.col("_fc"))
+    return segs.select(*FILE, stmt_no.alias("stmt_no"), F.try_element_at("_seg", F.lit(2)).alias("stmt_kind"),
+                       "line_no", F.try_element_at("_seg", F.lit(3)).alias("text"),
+                       F.try_element_at("_seg", F.lit(4)).cast("long").alias("opened"))
+
+
+def joined_lines() -> Column:
+    """Aggregate: the texts of a group's pieces in line order, as one text."""
+    parts = F.array_sort(F.collect_list(F.struct("line_no", "text")))
+    return F.array_join(F.transform(parts, lambda p: p["text"]), "\n")
+
+
+def whole_statements(pieces: DataFrame, kind: str) -> DataFrame:
+    """The 'create' or 'insert' statements as one text each: dump, file, stmt_no, first_line, text."""
+    return (pieces.filter(F.col("stmt_kind") == kind).groupBy(*FILE, "stmt_no")
+            .agg(F.min("line_no").alias("first_line"), joined_lines().alias("text")))
 
 
 IDENT_RE = r'(?:\[[^\]]*\]|"[^"]*"|`[^`]*`|[^\s(.,;]+)'
 QUALIFIED_RE = rf"({IDENT_RE}(?:\s*\.\s*{IDENT_RE})*)"
-INSERT_SQL = (rf"(?is)^\s*INSERT\s+INTO\s+{QUALIFIED_RE}\s*(\((?:[^()'\"`\[\]]|\[[^\]]*\]|`[^`]*`|\"[^\"]*\")*\))?"
-              r"\s*VALUES\s*(.*?)\s*;?\s*$")
+COLUMN_LIST_RE = r"\((?:[^()'\"`\[\]]|\[[^\]]*\]|`[^`]*`|\"[^\"]*\")*+\)"
+INSERT_SQL = rf"(?is)^\s*INSERT\s+INTO\s+{QUALIFIED_RE}\s*({COLUMN_LIST_RE})?\s*VALUES$"
+# The end of a statement's head, which may have begun on earlier lines.
+TO_VALUES_RE = rf"(?is)^\s*(?:INSERT\s+INTO\s+{QUALIFIED_RE}|{QUALIFIED_RE})?\s*(?:{COLUMN_LIST_RE})?\s*VALUES\b"
 # Possessive repeats keep long literals off the matcher's stack.
 LITERAL_RE = r"'[^']*+(?:''[^']*+)*+'"
 CALL_RE = rf"\((?:{LITERAL_RE}|[^'()]++)*+\)"
@@ -348,26 +364,56 @@ TUPLE_RE = rf"\(((?:{LITERAL_RE}|[^'()]++|{CALL_RE})*+)\)"
 VALUE_RE = rf"\s*({LITERAL_RE}|[^,'()]*+{CALL_RE}[^,'()]*?|[^,']*?)\s*,"
 
 
-def insert_tuples(stmts: DataFrame) -> DataFrame:
+STATEMENT = [*FILE, "stmt_no"]
+
+
+def insert_runs(pieces: DataFrame) -> DataFrame:
+    """The text of INSERT statements, cut at every line that begins outside parentheses.
+
+    So a tuple's lines are gathered only with each other, however many tuples
+    a statement has.  Output: dump, file, stmt_no, run (from 1), first_line, text.
+    """
+    x = running_sum(pieces.filter(F.col("stmt_kind") == "insert"), STATEMENT, "line_no", F.col("opened"), "_depth", inclusive=False)
+    x = ordinal(x, STATEMENT, "line_no", "run", flag=F.col("_depth") == 0)
+    return x.groupBy(*STATEMENT, "run").agg(F.min("line_no").alias("first_line"), joined_lines().alias("text"))
+
+
+def insert_tuples(runs: DataFrame) -> DataFrame:
     """Value tuples of INSERT statements: one row per tuple.
 
     Output: dump, file, stmt_no, first_line, spelling, qualifier, table,
     head (text before VALUES), columns (NULL without a list), tuple_no (from 0),
     tuple_text, values (text; NULL for NULL).
     """
-    ins = stmts.filter(F.col("stmt_kind") == "insert")
+    x = runs.withColumn("_opening", F.regexp_extract("text", TO_VALUES_RE, 0))
+    body = F.substring(F.col("text"), F.length("_opening") + 1, F.length("text"))
+    x = x.withColumn("_tuples", F.regexp_extract_all(body, F.lit(TUPLE_RE), F.lit(0)))
+    numbered = running_sum(x, STATEMENT, "run", F.size("_tuples"), "_before", inclusive=False)
+
+    # One small row per statement.  A column list on a line of its own looks like a tuple, and is skipped.
+    start = (numbered.filter(F.col("_opening") != "").groupBy(*STATEMENT)
+             .agg(F.min(F.struct("run", "_before")).alias("_s"))
+             .select(*STATEMENT, F.col("_s.run").alias("_start"), F.col("_s._before").alias("_skipped")))
+    lead = F.when(F.col("run") == F.col("_start"), F.col("_opening")).otherwise(F.col("text"))
+    heads = (x.join(start, STATEMENT).filter(F.col("run") <= F.col("_start"))
+             .select(*STATEMENT, "_start", "_skipped", F.col("first_line").alias("line_no"), lead.alias("text"))
+             .groupBy(*STATEMENT, "_start", "_skipped").agg(F.min("line_no").alias("first_line"), joined_lines().alias("text")))
     spelling = F.regexp_extract("text", INSERT_SQL, 1)
     collist = F.regexp_extract("text", INSERT_SQL, 2)
-    body = F.regexp_extract("text", INSERT_SQL, 3)
     qual, bare = split_qualified(spelling)
     cols = F.when(collist != F.lit(""), F.transform(
         F.regexp_extract_all(F.regexp_replace(collist, r"^\(|\)$", ""),
                              F.lit(r'(\[[^\]]*\]|"[^"]*"|`[^`]*`|[^,\s]+)'), 1),
         lambda c: unquote_ident(c)))
-    head = F.regexp_extract("text", r"(?is)^\s*(.*?)\s*VALUES\b", 1)
-    x = ins.select(*FILE, "stmt_no", "first_line", spelling.alias("spelling"), qual.alias("qualifier"),
-                   bare.alias("table"), head.alias("head"), cols.alias("columns"),
-                   F.posexplode(F.regexp_extract_all(body, F.lit(TUPLE_RE), 0)).alias("tuple_no", "tuple_text"))
+    head = F.regexp_replace("text", r"(?is)^\s+|\s*VALUES$", "")
+    heads = heads.filter(spelling != "").select(
+        *STATEMENT, "_start", "_skipped", "first_line", spelling.alias("spelling"), qual.alias("qualifier"),
+        bare.alias("table"), head.alias("head"), cols.alias("columns"))
+
+    x = (numbered.select(*STATEMENT, "run", "_before", "_tuples").join(heads, STATEMENT).filter(F.col("run") >= F.col("_start"))
+         .select(*STATEMENT, "first_line", "spelling", "qualifier", "table", "head", "columns",
+                 (F.col("_before") - F.col("_skipped")).alias("_before"), F.posexplode("_tuples").alias("_i", "tuple_text"))
+         .withColumn("tuple_no", (F.col("_before") + F.col("_i")).cast("int")).drop("_before", "_i"))
     inner = F.regexp_replace(F.regexp_replace("tuple_text", r"^\(", ""), r"\)$", "")
     raw = F.regexp_extract_all(F.concat(inner, F.lit(",")), F.lit(VALUE_RE), 1)
     values = F.transform(raw, lambda v: F.when(v.startswith("'"), F.replace(
@@ -477,9 +523,9 @@ def create_table_udf(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["spelling", "columns", "rules"])
 
 
-def created_tables(stmts: DataFrame) -> DataFrame:
+def created_tables(pieces: DataFrame) -> DataFrame:
     """CREATE TABLE statements: dump, file, first_line, spelling, qualifier, table, columns, rules."""
-    parsed = stmts.filter(F.col("stmt_kind") == "create").select(
+    parsed = whole_statements(pieces, "create").select(
         *FILE, "first_line", create_table_udf(F.col("text")).alias("_c"))
     qual, bare = split_qualified(F.col("_c.spelling"))
     return parsed.select(*FILE, "first_line", F.col("_c.spelling").alias("spelling"),

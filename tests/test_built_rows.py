@@ -23,6 +23,7 @@ from kiln.plans import dumps, flat, qa_exports, qa_site, trips
 from kiln.session import read_input
 from kiln.sinks import scripts
 from kiln.sinks.layout import month_of
+from kiln.sources import dumps as sources
 from kiln.spec import QA_TABLES
 from kiln.streaming import ingest
 
@@ -200,3 +201,16 @@ def test_rows_below_a_removed_parent_are_removed(spark):
     kept, report = references.drop_orphans(spark, {"posts": posts}, [("posts", "parent", "posts")], ["site"], "id", "id")
     assert {r.body for r in kept["posts"].collect()} == {"a", "e"}
     assert [(r.kept_rows, r.dropped_rows) for r in report.collect()] == [(2, 3)]
+
+
+def test_a_long_insert_is_read_in_short_runs(spark):
+    # A made-up script: heads and tuples over several lines, and parentheses and semicolons inside literals.
+    script = ["INSERT INTO t", '  (id, "note (text)")', "VALUES", *(f"({i}, 'n{i}')," for i in range(300)), "(300, 'open ( and", "(1, 2); ''quoted'' )'),",
+              "-- a remark (", "(301,", " now()), (302, NULL);", "INSERT INTO u VALUES (1), (2);"]
+    lines = spark.createDataFrame([("d", "f", i + 1, x) for i, x in enumerate(script)], "dump string, file string, line_no long, text string")
+    runs = sources.insert_runs(sources.statement_pieces(sources.classify(lines, []))).cache()
+    assert max(len(r.text) for r in runs.collect()) < 60
+    got = sorted((r.table, r.tuple_no, r.first_line, r.columns, r["values"]) for r in sources.insert_tuples(runs).where("table = 't'").collect())
+    want = [[str(i), f"n{i}"] for i in range(300)] + [["300", "open ( and\n(1, 2); 'quoted' )"], ["301", "now()"], ["302", None]]
+    assert got == [("t", i, 1, ["id", "note (text)"], v) for i, v in enumerate(want)]
+    assert [(r.tuple_no, r["values"]) for r in sources.insert_tuples(runs).where("table = 'u'").orderBy("tuple_no").collect()] == [(0, ["1"]), (1, ["2"])]
