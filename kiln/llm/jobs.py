@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import bpe, contamination, credentials, line_frequency, line_runs, sharding, simhash, token_store, toxicity
+from kiln.llm import bpe, contamination, credentials, line_frequency, line_runs, periodic_runs, sharding, simhash, token_store, toxicity
 from kiln.session import checkpoint_root, read_input, run_id
 
 
@@ -89,3 +89,14 @@ def repeated_runs_removed(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Judge every document by its own measures and by the lines it shares with its source."""
     return line_frequency.judge(read_input(spark, base_dir, "documents"))
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Per document: how many runs it has, the one that repeats most often, and digests of all runs and of the text without repeats."""
+    repeats = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("place"), (-r["period"]).alias("size"), r.alias("run")))
+    most = F.array_max(repeats)["run"]
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return periodic_runs.find_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), *(most[f].alias(f) for f in ("start", "length", "period")),
+        F.floor(1000 * most["length"] / most["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
