@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import bpe, contamination, credentials, line_frequency, line_runs, periodic_runs, sharding, simhash, token_store, toxicity
+from kiln.llm import bpe, contamination, credentials, line_frequency, line_runs, main_text, periodic_runs, sharding, simhash, token_store, toxicity
 from kiln.session import checkpoint_root, read_input, run_id
 
 
@@ -100,3 +100,9 @@ def run_summaries(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), *(most[f].alias(f) for f in ("start", "length", "period")),
         F.floor(1000 * most["length"] / most["period"]).alias("exponent_milli"),
         F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract(read_input(spark, base_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
