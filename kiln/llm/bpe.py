@@ -1,11 +1,9 @@
 """Byte-level BPE encoding and decoding with a merge automaton.
 
-The merges compile into a deterministic automaton whose states are tokens.  Each
-merge (a, b) -> ab acts as a gadget: an arc b that continues an arc a gives way
-to one arc ab that spans both.  Gadgets apply in order of rank, leftmost first,
-and a transition stays if no gadget removes it.  The table of transitions
-fills as words need them.  A word then has exactly one path through the table,
-whose arc labels are its token ids.  Decoding emits the bytes of the labels.
+The merges compile, one gadget after the other, into a deterministic automaton
+whose states are tokens and whose arcs carry token ids.  A word has exactly one
+path through its table of transitions, and the labels on the path are the
+word's token ids.  Decoding emits the bytes of the labels.
 """
 
 from __future__ import annotations
@@ -22,6 +20,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from kiln.llm.frames import tidy
+
 # White space as Unicode defines it; str.isspace() also counts U+001C to U+001F.
 SPACES = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 # Runs of white space other than one plain space between two words.
@@ -31,7 +31,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # Below this character, letters and digits are the same in every Unicode version.
 STABLE = "԰"
 BLOCK_CHARS = 2_000_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
 TABLE_ARCS = 1_000_000
 
 
@@ -45,62 +45,85 @@ def byte_characters() -> list[str]:
 class MergeAutomaton:
     """A deterministic automaton over token ids: one state per token last read.
 
-    Two tokens may follow each other if the merge gadgets, applied to their
-    joint bytes, end in just these two arcs.  A word has one path on which
-    every transition holds, and that path is its encoding.
+    It starts with an arc per byte, every one of which may follow any other.
+    Each merge (a, b) -> ab then adds a gadget: the new arc ab goes where a and b
+    went in turn, and b may no longer follow a.  The new arc takes over what
+    may go before a and what may follow b at that time.  So a word has one path
+    on which every transition holds, and that path is its encoding.
     """
 
     def __init__(self, vocab: dict[str, int], merges: list):
         byte_of = {c: b for b, c in enumerate(byte_characters())}
-        self.byte_ids = [vocab[c] for c in byte_characters()]
-        self.gadgets: dict[tuple[int, int], tuple[int, int]] = {}
+        self.gadgets: dict[tuple[int, int], int] = {}
+        # For each arc, the arcs at its end and at its start, outermost first, with the rank of the gadget that hides them.
+        self.ends = {vocab[c]: ((vocab[c], len(merges)),) for c in byte_of}
+        self.starts = dict(self.ends)
+        made = {vocab[c]: bytes([b]) for c, b in byte_of.items()}
         for rank, merge in enumerate(merges):
             a, b = merge.split(" ") if isinstance(merge, str) else merge
-            self.gadgets.setdefault((vocab[a], vocab[b]), (rank, vocab[a + b]))
-        made = {*self.byte_ids, *(token for _, token in self.gadgets.values())}
-        self.label = {i: bytes(map(byte_of.__getitem__, t)) for t, i in vocab.items() if i in made}
-        self.arcs = {label: i for i, label in self.label.items() if self.apply_gadgets(label) == [i]}
-        self.sizes: dict[bytes, list[int]] = {}
-        for label in sorted(self.arcs, key=len, reverse=True):
-            if (size := len(label)) >= 3 and size not in self.sizes.setdefault(label[:3], []):
-                self.sizes[label[:3]].append(size)
+            x, y, token = vocab[a], vocab[b], vocab[a + b]
+            if (x, y) in self.gadgets:
+                continue
+            if x in made and y in made and token not in made and self.joins(x, y):
+                made[token] = made[x] + made[y]
+                self.ends[token] = ((token, len(merges)), (y, rank), *self.ends[y][1:])
+                self.starts[token] = ((token, len(merges)), (x, rank), *self.starts[x][1:])
+            self.gadgets[x, y] = rank
+        self.arcs = {label: token for token, label in made.items()}
+        sizes: dict[bytes, set[int]] = {}
+        for label in self.arcs:
+            if len(label) >= 3:
+                sizes.setdefault(label[:3], {1, 2}).add(len(label))
+        self.sizes = {first: tuple(sorted(found, reverse=True)) for first, found in sizes.items()}
         self.table: dict[int, bool] = {}
 
-    def apply_gadgets(self, word: bytes) -> list[int]:
-        """Replace neighbouring arcs by their merge, lowest rank and leftmost first."""
-        path, gadgets = [self.byte_ids[b] for b in word], self.gadgets
-        while len(path) > 1:
-            due = [(*gadgets[pair], i) for i, pair in enumerate(zip(path, path[1:])) if pair in gadgets]
-            if not due:
-                break
-            rank, token, at = min(due)
-            path[at:at + 2] = [token]
-        return path
+    def joins(self, a: int, b: int) -> bool:
+        """Whether, by the gadgets so far, arc ``b`` may follow arc ``a``."""
+        for x, hidden in self.ends[a]:
+            for y, covered in self.starts[b]:
+                rank = self.gadgets.get((x, y))
+                if rank is not None and rank < hidden and rank <= covered:  # of equal gadgets, the left one applies first
+                    return False
+        return True
 
     def follows(self, a: int, b: int) -> bool:
-        """Whether the automaton has a transition from token ``a`` by token ``b``."""
+        """Whether the automaton has a transition from token ``a`` by token ``b``; the table of them fills with use."""
         arc = a << 24 | b
         if (holds := self.table.get(arc)) is None:
             if len(self.table) >= TABLE_ARCS:
                 self.table.clear()
-            holds = self.table[arc] = self.apply_gadgets(self.label[a] + self.label[b]) == [a, b]
+            holds = self.table[arc] = self.joins(a, b)
         return holds
 
     def encode(self, word: bytes) -> list[int]:
-        """The labels on the word's path, found by trying longer arcs first."""
+        """The labels on the word's path: at each place the longest arc that the table allows."""
         arcs, table, sizes, n = self.arcs, self.table, self.sizes, len(word)
+        path, at, last = [], 0, -1
+        while at < n:
+            for size in sizes.get(word[at:at + 3], (2, 1)):
+                if (token := arcs.get(word[at:at + size])) is not None and at + size <= n and (
+                        last < 0 or table.get(last << 24 | token) or self.follows(last, token)):
+                    break
+            else:
+                return self.search(word)
+            path.append(token)
+            at += size
+            last = token
+        return path
+
+    def search(self, word: bytes) -> list[int]:
+        """The labels on the word's path, going back where longer arcs lead nowhere."""
         path: list[int] = []
         places, dead = [0], set()  # from a dead place no path reaches the end
-        choices = [iter((*sizes.get(word[:3], ()), 2, 1))]
-        at = 0
+        choices = [iter(self.sizes.get(word[:3], (2, 1)))]
+        at, n = 0, len(word)
         while at < n:
             for size in choices[-1]:
                 end = at + size
-                if end <= n and end not in dead and (token := arcs.get(word[at:end])) is not None and (
-                        not path or table.get(path[-1] << 24 | token) or self.follows(path[-1], token)):
+                if end <= n and end not in dead and (token := self.arcs.get(word[at:end])) is not None and (not path or self.follows(path[-1], token)):
                     path.append(token)
                     places.append(end)
-                    choices.append(iter((*sizes.get(word[end:end + 3], ()), 2, 1)))
+                    choices.append(iter(self.sizes.get(word[end:end + 3], (2, 1))))
                     at = end
                     break
             else:
@@ -135,6 +158,7 @@ class Codec:
         longest_first = sorted(self.added, key=len, reverse=True)
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if added else None
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # a full cache becomes the older one, and words still in use return from there
 
     @functools.cached_property
     def library_split(self):
@@ -193,10 +217,13 @@ class Codec:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's token ids, as unsigned 32-bit integers in native byte order."""
         pieces = [self._pieces(text) for text in texts]
-        cache, path = self.cache, self.automaton.encode
+        cache, older, path = self.cache, self.older, self.automaton.encode
         new = set().union(*pieces).difference(cache)
         words: dict[str, bytes] = {}
         for piece in new:
+            if (kept := older.get(piece)) is not None:
+                cache[piece] = kept
+                continue
             ids = []
             for word in self._words(piece):
                 if (known := words.get(word)) is None:
@@ -205,8 +232,7 @@ class Codec:
             cache[piece] = ids[0] if len(ids) == 1 else b"".join(ids)
         encoded = [b"".join(map(cache.__getitem__, p)) for p in pieces]
         if len(cache) > CACHED_WORDS:
-            for piece in new:
-                del cache[piece]
+            self.cache, self.older = {}, cache
         return encoded
 
     def decode(self, ids: bytes) -> str:
@@ -258,7 +284,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
                     columns.append(pa.array([coder.decode(ids) for ids in encoded], pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, [f.name for f in fields])
 
-    return docs.select(id_col, text_col).mapInArrow(run, T.StructType(fields))
+    return docs.select(id_col, text_col).mapInArrow(tidy(run), T.StructType(fields))
 
 
 def decode(tokens: DataFrame, tokenizer_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.llm.bpe import blocks
-from kiln.llm.frames import saved
+from kiln.llm.frames import saved, tidy
 
 #: Bytes of UTF-8 text as words need them: ASCII letters in lower case, other ASCII signs as spaces.
 WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 #: Test sets are searched in parts of at most this many bytes of text.
-PART_BYTES = 16 << 20
+PART_BYTES = 2 << 20
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -160,7 +160,7 @@ def _search(docs: DataFrame, suffixes: TestSuffixes, columns: list[str]) -> Data
                 found = [join(old, new) for old, new in zip(part.column("found").to_pylist(), matches(tests, texts))]
                 yield part.set_column(part.schema.get_field_index("found"), "found", pa.array(found, FOUND)).select(columns)
 
-    return docs.mapInArrow(run, docs.select(columns).schema)
+    return docs.mapInArrow(tidy(run), docs.select(columns).schema)
 
 
 FOUND = pa.struct([("n_words", pa.int64()), ("hits", pa.list_(pa.int64())), ("items", pa.list_(pa.string())), ("longest_match", pa.int64())])
@@ -197,7 +197,9 @@ def join(old: dict | None, new: dict) -> dict:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_col: str = "text",
                       item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """The documents without any match that ``search_documents`` would find, with all their columns."""
-    for tests in benchmark_parts(benchmark, window, item_col, item_text_col):
+    for i, tests in enumerate(benchmark_parts(benchmark, window, item_col, item_text_col)):
+        if i:  # so that a task holds one part at a time
+            docs = saved(docs, "clean-documents")
         sent = docs.sparkSession.sparkContext.broadcast(tests)
 
         def run(batches: Iterable[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
@@ -206,5 +208,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, t
                     clean = [not found["hits"] for found in matches(sent.value, texts)]
                     yield batch.slice(start, len(texts)).filter(pa.array(clean, pa.bool_()))
 
-        docs = docs.mapInArrow(run, docs.schema)
+        docs = docs.mapInArrow(tidy(run), docs.schema)
     return docs

@@ -19,7 +19,7 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
     "name": (r"""(?i)\b(?:client_?id|user_?name|user|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""", 0, 3),
-    "linked_secret": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,99}[0-9])(?=[A-Z0-9+/_-]{0,99}[a-z])(?=[a-z0-9+/_-]{0,99}[A-Z])"
+    "linked_secret": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*+[0-9])(?=[A-Z0-9+/_-]*+[a-z])(?=[a-z0-9+/_-]*+[A-Z])"
                       r"[A-Za-z0-9+/_-]{20,}+={0,2}", 0, 20),
     "linked_endpoint": (r"""\b(?:https?|postgres|mysql|mongodb|redis|amqps?)://[^\s"'<>]+""", 0, 8),
 }

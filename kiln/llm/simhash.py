@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiln.llm.bpe import blocks
-from kiln.llm.frames import saved
+from kiln.llm.frames import saved, tidy
 
 BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
 TILE_ROWS = 2048
@@ -64,7 +64,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4, id_col: str = "doc_id", text
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), found], [id_col, "fingerprint"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, fingerprint long")
+    return docs.select(id_col, text_col).mapInArrow(tidy(run), f"`{id_col}` {kind}, fingerprint long")
 
 
 def block_masks(distance: int, count: int) -> list[int]:

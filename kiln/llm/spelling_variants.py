@@ -28,7 +28,7 @@ from kiln.llm.frames import saved
 GROUPS = np.array([ord(letter) % 26 for letter in "etaoinsrhldcumfpgwybvkxjqz"])
 MOST = 15  # counts from here on are alike
 WIDTH = 48  # longer words are compared one by one
-SUBTREE_WORDS = 20_000
+SUBTREE_WORDS = 8_000
 BLOCK = 1 << 16
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 

@@ -24,9 +24,10 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.bpe import blocks
+from kiln.llm.bpe import blocks, byte_characters
+from kiln.llm.frames import tidy
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 800_000
 PACK_BYTES = 1 << 20
 PACK_DOCS = 4096
 MAX_RANGES = 10_000
@@ -49,9 +50,9 @@ class CachedEncoder:
         self.full = Tokenizer.from_file(tokenizer_file)
         self.full.no_padding()
         self.full.no_truncation()
-        self.words = Tokenizer(self.full.model)  # its input is normalized already
-        self.words.pre_tokenizer = pre_tokenizers.Sequence([
-            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.words = Tokenizer(self.full.model)  # its input is normalized and spelled in byte characters already
+        self.words.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.spelling = dict(enumerate(byte_characters()))
         vocab = self.full.get_vocab()
         self.size = max(vocab.values()) + 1
         self.ends = np.zeros(self.size, bool)
@@ -59,6 +60,7 @@ class CachedEncoder:
         self.added = [t.content for t in self.full.get_added_tokens_decoder().values()]
         self.pattern = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # a full cache becomes the older one, and words still in use return from there
 
     def _encode_new(self, new: Iterable[str]) -> None:
         """Add the ids of unseen words to the cache, encoding their parts in long runs.
@@ -77,7 +79,8 @@ class CachedEncoder:
         names = list(parts)
         for i in range(0, len(names), 1000):
             run = names[i:i + 1000]
-            encoded, = self.words.encode_batch_fast([" ".join(run)], add_special_tokens=False)
+            spelled = [w if w.isascii() and w.isprintable() else w.encode().decode("latin-1").translate(self.spelling) for w in run]
+            encoded, = self.words.encode_batch_fast([" ".join(spelled)], add_special_tokens=False)
             ids = np.array(encoded.ids, np.uint32)
             cuts = np.flatnonzero(self.ends[ids]) + 1
             if len(cuts) != len(run):
@@ -93,13 +96,14 @@ class CachedEncoder:
         whole = {i for i, t in enumerate(texts) if SEPARATORS.search(t) or any(a in t for a in self.added)}
         words = [[] if i in whole else t.split() for i, t in enumerate(texts)]
         new = set().union(*words).difference(self.cache)
-        kept = len(self.cache)
-        self._encode_new(new)
+        again = new & self.older.keys()
+        self.cache.update(zip(again, map(self.older.__getitem__, again)))
+        self._encode_new(new - again)
         encoded = [b"".join(map(self.cache.__getitem__, w)) for w in words]
         for i in whole:
             encoded[i] = np.array(self.full.encode(texts[i], add_special_tokens=False).ids, np.uint32).tobytes()
-        while len(self.cache) > max(kept, CACHED_WORDS):
-            self.cache.popitem()
+        if len(self.cache) > CACHED_WORDS:
+            self.cache, self.older = {}, self.cache
         return encoded
 
 
@@ -168,7 +172,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 [pa.array(place), ids, pa.array([n for n, _ in run], pa.int64()), pa.array([packer.compress(s) for _, s in run], pa.binary())],
                 ["place", "id", "n_ids", "frame"])
 
-    frames = docs.mapInArrow(compress, "place int, id long, n_ids long, frame binary")
+    frames = docs.mapInArrow(tidy(compress), "place int, id long, n_ids long, frame binary")
     packs = (frames.repartition("place").sortWithinPartitions("place", F.col("id").asc_nulls_first(), "n_ids", "frame")
              .mapInArrow(functools.partial(_packed, dictionary=name), PACK_TYPE))
     packs.write.parquet(f"{path}/packs")

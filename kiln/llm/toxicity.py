@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.llm.bpe import blocks
+from kiln.llm.frames import saved, tidy
 
 # Signs that often stand for letters.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i",
@@ -38,7 +39,8 @@ SPACED = re.compile(r"(?<![^\W_])[^\W_]([ ._\-])(?:[^\W_]\1){2,}[^\W_](?![^\W_])
 DISGUISED = re.compile(r"[a-z][0-9@$!|+(€£*]+[a-z]|[0-9@$!|+(€£*][a-z]|([a-z])\1\1|[a-z][0-9@$!|+(€£*]")
 EDGES = " .,;:?!\"'()[]{}<>-_/\\#%&*=~`^|"
 CACHED_WORDS = 200_000
-MOST_CHARS = 64
+L1, RIDGE = 1.5, 0.1  # how strongly markers are held back while they are chosen, and while they are weighed
+LONG_RUN = re.compile(r"(.)\1{3,}")
 
 
 def letter_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -55,7 +57,7 @@ def letter_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         held = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(totals[held])], ["run", "n"])
 
-    counts = docs.select(text_col).mapInArrow(run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
+    counts = docs.select(text_col).mapInArrow(tidy(run), "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
     totals = np.zeros(27 ** 3)
     totals[counts.column("run").to_numpy()] = counts.column("n").to_numpy()
     return totals.reshape(27, 27, 27)
@@ -74,37 +76,43 @@ class Restorer:
         lattice, run = [], 0
         for i, sign in enumerate(word):
             run = run + 1 if i and sign == word[i - 1] else 0
-            ways = [(sign, 0.0)] if sign in CODE else [(c, SWAP) for c in LOOKALIKES.get(sign, "")]
+            ways = [(c, SWAP) for c in LOOKALIKES[sign]] if sign in LOOKALIKES else [(sign, 0.0)]
             if run > 1:  # no word has a letter three times in a row
                 ways = [(c, cost + DROP) for c, cost in ways]
             lattice.append([*ways, ("", REPEAT if run else DROP)])
-            if sign in CODE and not run:
+            if sign not in LOOKALIKES and not run:
                 lattice[-1].pop()
         return lattice
 
     def viterbi(self, word: str) -> str:
-        """The best path through the lattice; states are the last two letters."""
-        best = {(0, 0): (0.0, "")}
+        """The best path through the lattice; states are the last two letters.
+
+        Signs other than a to z count as the edge of a word in the language model.
+        """
+        best = {(0, 0): (0.0, None)}  # score, and the path as its last letter and the path before
         for ways in self.options(word):
-            after: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, text) in best.items():
+            after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (a, b), (score, path) in best.items():
                 for letter, cost in ways:
-                    c = CODE[letter] if letter else b
+                    c = CODE.get(letter, 0) if letter else b
                     state = (b, c) if letter else (a, b)
                     reached = score + cost + (self.logs[a][b][c] if letter else 0.0)
                     if state not in after or reached > after[state][0]:
-                        after[state] = (reached, text + letter)
+                        after[state] = (reached, (letter, path) if letter else path)
             best = after
-        return max((score + self.logs[a][b][0], text) for (a, b), (score, text) in best.items())[1]
+        path = max(((score + self.logs[a][b][0], path) for (a, b), (score, path) in best.items()), key=lambda end: end[0])[1]
+        letters = []
+        while path:
+            letter, path = path
+            letters.append(letter)
+        return "".join(reversed(letters))
 
     def word(self, word: str) -> str:
         """A word in lower case without punctuation, restored if it looks disguised."""
         if (known := self.cache.get(word)) is None:
             plain = word.lower().strip(EDGES)
-            if not plain.isalpha() or DISGUISED.search(plain):
-                # Strings longer than any word, such as keys and links, aren't spellings of one.
-                if DISGUISED.search(plain) and len(plain) <= MOST_CHARS and all(c in CODE or c in LOOKALIKES for c in plain):
-                    plain = self.viterbi(plain)
+            if DISGUISED.search(plain):
+                plain = self.viterbi(LONG_RUN.sub(r"\1\1\1", plain))
             if len(self.cache) >= CACHED_WORDS:
                 self.cache.clear()
             known = self.cache[word] = plain
@@ -155,11 +163,12 @@ class Scorer:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
 
 
-def fit_weights(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, width: int, rounds: int = 200) -> tuple[np.ndarray, float]:
-    """Logistic regression with an L1 penalty on 0/1 features, by accelerated proximal gradient steps.
+def fit_weights(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, width: int, penalty: float, ridge: float = 0.0,
+                rounds: int = 200) -> tuple[np.ndarray, float]:
+    """Logistic regression with L1 and L2 penalties on 0/1 features, by accelerated proximal gradient steps.
 
-    ``rows`` and ``columns`` place the ones.  The penalty is such that a
-    feature needs the backing of more than three texts.
+    ``rows`` and ``columns`` place the ones.  With an L1 ``penalty`` p a
+    feature needs the backing of more than p texts.
     """
     n = len(labels)
 
@@ -174,11 +183,11 @@ def fit_weights(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, width
         v = back(times(v)) + 1e-9
         size = np.linalg.norm(v)
         v /= size
-    step, penalty = 1 / (0.25 * (size + n)), 3.0
+    step = 1 / (0.25 * (size + n) + ridge)
     weights, look, base, look_base, pace = np.zeros(width), np.zeros(width), 0.0, 0.0, 1.0
     for _ in range(rounds):
         error = 1 / (1 + np.exp(-np.clip(times(look) + look_base, -30, 30))) - labels
-        moved = look - step * back(error)
+        moved = look - step * (back(error) + ridge * look)
         moved = np.sign(moved) * np.maximum(np.abs(moved) - step * penalty, 0)
         moved_base = look_base - step * error.sum()
         after = (1 + math.sqrt(1 + 4 * pace * pace)) / 2
@@ -189,15 +198,14 @@ def fit_weights(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, width
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-          most_labels: int = 50_000, most_markers: int = 100_000) -> Scorer:
+          most_labels: int = 50_000) -> Scorer:
     """Learn a scorer: the language model from all texts, the markers from labelled ones.
 
     About ``most_labels`` labelled texts are used, drawn evenly by a hash of
     the id if there are more.
 
     ``labels`` has the id column and ``label_col`` (1 for toxic); rows with a
-    NULL in either are left out.  Of more than ``most_markers`` markers the
-    strongest are kept.  Without labels every text scores 0.
+    NULL in either are left out.  Without labels every text scores 0.
     """
     counts = letter_counts(docs, text_col)
     known = (labels.select(F.col(id_col).alias("key"), F.col(label_col).cast("int").alias("label")).where("key is not null and label is not null")
@@ -205,6 +213,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     drawn = math.ceil(min(1.0, most_labels / max(known.count(), 1)) * (1 << 20))
     known = known.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < drawn)
     labelled = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")).join(F.broadcast(known), "key").select("text", "label")
+    labelled = saved(labelled, "labelled-texts")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(counts)
@@ -220,7 +229,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array([toxic[f] for f in names], pa.int64()), pa.array([total[f] for f in names], pa.int64())],
                                              ["feature", "toxic", "total"])
 
-    votes = labelled.mapInArrow(run, "feature string, toxic long, total long").groupBy("feature").agg(F.sum("toxic").alias("k"), F.sum("total").alias("n"))
+    votes = labelled.mapInArrow(tidy(run), "feature string, toxic long, total long").groupBy("feature").agg(F.sum("toxic").alias("k"), F.sum("total").alias("n"))
     votes = votes.where("k >= 3 or feature = ''").persist()
     row = votes.where("feature = ''").first()
     if not row or not row.k:
@@ -230,7 +239,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     share = (F.col("k") + 1) / (F.col("n") + 2)
     # Log-likelihood gain of the feature's own rate over the common one.
     gain = F.col("k") * F.log(share / rate) + (F.col("n") - F.col("k")) * F.log((1 - share) / (1 - rate))
-    chosen = votes.where("feature != ''").where((share > rate) & (gain > tried)).orderBy(F.desc(gain), "feature").limit(most_markers)
+    chosen = votes.where("feature != ''").where((share > rate) & (gain > tried)).orderBy("feature")
     names = [r.feature for r in chosen.select("feature").collect()]
     votes.unpersist()
     place = {f: i for i, f in enumerate(names)}
@@ -242,11 +251,15 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), batch.column(1)], ["markers", "label"])
 
     # About most_labels rows of small lists.
-    table = labelled.mapInArrow(mark, "markers array<int>, label int").toArrow().combine_chunks()
+    table = labelled.mapInArrow(tidy(mark), "markers array<int>, label int").toArrow().combine_chunks()
     sizes = np.array([len(m) for m in table.column("markers").to_pylist()], np.int64)
     columns = table.column("markers").combine_chunks().flatten().to_numpy().astype(np.int64)
-    weights, base = fit_weights(np.repeat(np.arange(len(sizes)), sizes), columns, table.column("label").to_numpy(), len(names))
-    return Scorer(counts, {f: float(w) for f, w in zip(names, weights) if w}, float(base))
+    rows, marked = np.repeat(np.arange(len(sizes)), sizes), table.column("label").to_numpy()
+    # The L1 penalty chooses markers, but makes their weights too small; those of the chosen ones are fitted anew.
+    chosen = fit_weights(rows, columns, marked, len(names), penalty=L1)[0] != 0
+    held = chosen[columns]
+    weights, base = fit_weights(rows[held], columns[held], marked, len(names), penalty=0.0, ridge=RIDGE)
+    return Scorer(counts, {f: float(w) for f, w, c in zip(names, weights, chosen) if c}, float(base))
 
 
 def score(docs: DataFrame, scorer: Scorer, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -259,7 +272,7 @@ def score(docs: DataFrame, scorer: Scorer, id_col: str = "doc_id", text_col: str
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], [id_col, "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, score double")
+    return docs.select(id_col, text_col).mapInArrow(tidy(run), f"`{id_col}` {kind}, score double")
 
 
 def drop_toxic(docs: DataFrame, scorer: Scorer, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
@@ -270,4 +283,4 @@ def drop_toxic(docs: DataFrame, scorer: Scorer, threshold: float = 0.5, text_col
         for batch in batches:
             yield batch.filter(pa.array([sent.value.score(t or "") < threshold for t in batch.column(text_col).to_pylist()], pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(tidy(run), docs.schema)
