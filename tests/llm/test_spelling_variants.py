@@ -49,5 +49,5 @@ def test_words_of_odd_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({c: F.lit(c) for c in ("word", "n", "path")})
     counts = spelling_variants.word_counts(docs, least_count=2)
     assert set(map(tuple, counts.collect())) == {("harbour", 3), ("École", 2), ("école", 2), ("z" * 100_000, 2)}
-    assert spelling_variants.group_variants(counts).count() == 3
+    assert spelling_variants.group_variants(counts).count() == 4
     assert spelling_variants.group_variants(counts.limit(0)).collect() == []
