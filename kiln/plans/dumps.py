@@ -36,9 +36,10 @@ DUMP_REFERENCES = (
     ("Playlist Entry", "SongId", "Song", "SongId"),
 )
 
-# Dump order as one exact number: root file rank, expanded position, tuple.
-ORDER_SCALE_FILE = Decimal(10 ** 24)
-ORDER_SCALE_LINE = Decimal(10 ** 9)
+# Dump order as one exact number: root file rank, expanded position, statement, tuple.
+ORDER_SCALE_FILE = Decimal(10 ** 32)
+ORDER_SCALE_LINE = Decimal(10 ** 21)
+ORDER_SCALE_STATEMENT = Decimal(10 ** 11)
 ORDER_BUCKET = ORDER_SCALE_LINE * (1 << 16)
 
 
@@ -49,9 +50,9 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 class DumpSet:
     """The shared stages of every dump job, built lazily and persisted once."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, prefix: str | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str, prefix: str | None = None, tables: tuple[str, ...] = (LINES,)):
         self.spark = spark
-        lines = read_input(spark, base_dir, LINES)
+        lines = _union([read_input(spark, base_dir, table) for table in tables])
         if prefix:
             lines = lines.filter(F.col("dump").startswith(prefix))
         self.lines = lines
@@ -129,6 +130,7 @@ class DumpSet:
         placed = both.join(self.placement, ["dump", "file", "line_no"], "inner")
         key = (F.col("_root_rank").cast("decimal(38,0)") * F.lit(ORDER_SCALE_FILE)
                + F.col("position").cast("decimal(38,0)") * F.lit(ORDER_SCALE_LINE)
+               + F.coalesce("stmt_no", F.lit(0)).cast("decimal(38,0)") * F.lit(ORDER_SCALE_STATEMENT)
                + F.col("tuple_no").cast("decimal(38,0)"))
         # Every later stage reads the rows, some of them twice; cut the lineage here.
         return placed.withColumn("order_key", key.cast("decimal(38,0)")).drop("_root_rank").checkpoint()
@@ -258,9 +260,11 @@ def table_columns(ds: DumpSet, staged: DataFrame) -> dict[tuple[str, str], list[
     return out
 
 
-def save_dump_tables(ds: DumpSet) -> dict[tuple[str, str], str]:
+def save_dump_tables(ds: DumpSet, rows: DataFrame | None = None) -> dict[tuple[str, str], str]:
     """Save each dump's tables as one dataset; created-but-empty tables are saved empty.
 
+    ``rows`` are those to save, by default all.
+
     The long rows are staged once, partitioned by dump and table, so each
     typed table reads only its own folder and the table list comes from the
     staged rows instead of a second pass over the dump.
@@ -269,7 +273,7 @@ def save_dump_tables(ds: DumpSet) -> dict[tuple[str, str], str]:
     ds.check_qualifiers()
     base = output_path(spark, "dumps", run_id())
     stage = f"{base}/_rows"
-    ds.rows.select("dump", "table", "columns", "values").write.mode("errorifexists") \
+    (ds.rows if rows is None else rows).select("dump", "table", "columns", "values").write.mode("errorifexists") \
         .partitionBy("dump", "table").parquet(stage)
     staged = spark.read.parquet(stage)
     locations = {}

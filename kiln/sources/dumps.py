@@ -110,37 +110,55 @@ CREATE_START = re.compile(r"(?i)CREATE\s+TABLE\b")
 INCLUDE_RE = re.compile(INCLUDE)
 NONSPACE = re.compile(r"\S")
 STMT_SPECIAL = re.compile(r"['$;]|--|/\*")
+# Where another statement than those read here may be cut short: an INSERT starts wherever its words stand.
+OTHER_SPECIAL = re.compile(r"(?i)['$;]|--|/\*|\bINSERT\s+INTO\b")
+DECLARE_START = re.compile(r"(?i)ALTER\s+TABLE\b|CREATE\s+(?:UNIQUE\s+)?INDEX\b")
+FUNCTION_START = re.compile(r"(?i)CREATE\s+(?:OR\s+REPLACE\s+)?FUNCTION\b")
+# Commands of the client that end with their line.
+CLIENT_COMMAND = re.compile(r"(?i)\\|GO\s*$")
 QUOTED_NAME = re.compile(r'"[^"]*"|`[^`]*`|\[[^\]]*\]')
 DOLLAR = re.compile(r"\$([A-Za-z_][A-Za-z0-9_]*)?\$")
 DOLLAR_TAGS = r"\$([A-Za-z_][A-Za-z0-9_]*)?\$"
 
-BASE_STATES = ["N", "C", "I", "IQ", "SC", "SCQ", "SO", "SOQ", "B:N", "B:I", "B:SC", "B:SO"]
+# The states inside a statement, and the kind of statement whose text is kept.
+STATEMENT_KINDS = {"I": "insert", "SC": "create", "SK": "declare", "SF": "function", "SO": None}
+STARTS = ((INSERT_START, "I"), (CREATE_START, "SC"), (DECLARE_START, "SK"), (FUNCTION_START, "SF"))
+BASE_STATES = ["N", "C", "B:N", *(f"{form.format(s)}" for s in STATEMENT_KINDS for form in ("{}", "{}Q", "B:{}"))]
 
 
 def scan_line(state: str, text: str):
     """Advance the dump reader over one line.
 
-    States: N between statements, C inside a COPY block, I / SC / SO inside an
-    INSERT, CREATE TABLE or other statement (suffix Q: inside a quoted
-    literal), B:x in a block comment, D:tag:x in a dollar-quoted body.
+    States: N between statements, C inside a COPY block, the keys of
+    ``STATEMENT_KINDS`` inside a statement (suffix Q: inside a quoted literal),
+    B:x in a block comment, D:tag:x in a dollar-quoted body.
     Returns (state, kind, is_copy_header, n_starts, segments) where segments
-    are (continues, statement kind, text, opened) pieces of INSERT and CREATE
-    TABLE statements on this line; opened is how many more parentheses an
-    INSERT's piece opens than it closes, outside literals, comments and quoted names.
+    are (continues, statement kind, text, opened, led, trailed) pieces of the
+    statements on this line.  ``opened`` is how many more parentheses an
+    INSERT's piece opens than it closes, outside literals, comments and quoted
+    names.  ``led`` and ``trailed`` say whether other text than spaces stands
+    between the piece and the one before it, and between the last piece and the
+    end of the line.
     """
     if state == "C":
         if text.rstrip() == "\\.":
             return "N", "other", False, 0, []
         return "C", "copy", False, 0, []
-    segs: list[tuple[bool, str, str, int]] = []
-    opened = 0
-    seg_start, seg_kind, cont = None, None, False
-    if state in ("I", "IQ", "SC", "SCQ") or state in ("B:I", "B:SC"):
-        seg_start, cont = 0, True
-        seg_kind = "insert" if "I" in state else "create"
-    kind, header, starts = "other", False, 0
-    if seg_kind == "insert":
-        kind = "insert"
+    if state == "SO" and CLIENT_COMMAND.match(text):
+        return "N", "other", False, 0, []
+    segs: list[list] = []
+    opened, last_end = 0, 0
+    inside = next((s for s in (state.removesuffix("Q"), state.rpartition(":")[2]) if s in STATEMENT_KINDS), None)
+    seg_kind = STATEMENT_KINDS.get(inside)
+    seg_start, cont = (0 if seg_kind else None), bool(seg_kind)
+    kind, header, starts = "insert" if seg_kind == "insert" else "other", False, 0
+
+    def close(end: int) -> None:
+        nonlocal seg_start, last_end
+        if seg_start is not None:
+            segs.append([cont, seg_kind, text[seg_start:end], opened, bool(text[last_end:seg_start].strip(" ")), False])
+            seg_start, last_end = None, end
+
     i, n = 0, len(text)
     while i < n:
         if state == "N":
@@ -156,23 +174,17 @@ def scan_line(state: str, text: str):
             if i == 0 and COPY_HEADER.match(text):
                 state, header = "C", True
                 break
-            if INCLUDE_RE.match(text[i:]) and not text[:i].strip():
+            if not text[:i].strip() and (INCLUDE_RE.match(text[i:]) or CLIENT_COMMAND.match(text, i)):
                 break
-            if INSERT_START.match(text, i):
-                state, seg_start, seg_kind, cont, kind = "I", i, "insert", False, "insert"
-                opened = 0
-                starts += 1
-                i += 6
-                continue
-            if CREATE_START.match(text, i):
-                state, seg_start, seg_kind, cont = "SC", i, "create", False
+            state = next((s for pattern, s in STARTS if pattern.match(text, i)), "SO")
+            if state != "SO":
+                seg_start, seg_kind, cont, opened = i, STATEMENT_KINDS[state], False, 0
+                kind = "insert" if state == "I" else kind
                 starts += 1
                 i += 6
-                continue
-            state = "SO"
             continue
-        if state in ("I", "SC", "SO"):
-            m = STMT_SPECIAL.search(text, i)
+        if state in STATEMENT_KINDS:
+            m = (OTHER_SPECIAL if state == "SO" else STMT_SPECIAL).search(text, i)
             if state == "I":
                 plain = QUOTED_NAME.sub("", text[i:m.start() if m else n])
                 opened += plain.count("(") - plain.count(")")
@@ -183,17 +195,15 @@ def scan_line(state: str, text: str):
             if c == "'":
                 state, i = state + "Q", i + 1
             elif c == ";":
-                if seg_start is not None:
-                    segs.append((cont, seg_kind, text[seg_start:i + 1], opened))
-                    seg_start, cont = None, False
+                close(i + 1)
                 state, i = "N", i + 1
             elif c == "-":
-                if seg_start is not None:
-                    segs.append((cont, seg_kind, text[seg_start:i], opened))
-                    seg_start = None
+                close(i)
                 break
             elif c == "/":
                 state, i = "B:" + state, i + 2
+            elif c != "$":
+                state = "N"
             else:
                 d = DOLLAR.match(text, i)
                 if d and state != "I":
@@ -201,7 +211,7 @@ def scan_line(state: str, text: str):
                 else:
                     i += 1
             continue
-        if state in ("IQ", "SCQ", "SOQ"):
+        if state.endswith("Q"):
             j = text.find("'", i)
             if j < 0:
                 break
@@ -216,28 +226,27 @@ def scan_line(state: str, text: str):
                 break
             state, i = state[2:], j + 2
             continue
-        if state.startswith("D:"):
-            _, tag, ret = state.split(":", 2)
-            j = text.find("$" + tag + "$", i)
-            if j < 0:
-                break
-            state, i = ret, j + len(tag) + 2
-            continue
-        break
-    if seg_start is not None:
-        segs.append((cont, seg_kind, text[seg_start:], opened))
+        _, tag, ret = state.split(":", 2)
+        j = text.find("$" + tag + "$", i)
+        if j < 0:
+            break
+        state, i = ret, j + len(tag) + 2
+    close(n)
+    if segs:
+        segs[-1][5] = bool(text[last_end:].strip(" \r"))
     return state, kind, header, starts, segs
 
 
 def _step(state, row):
-    state, kind, header, starts, segs = scan_line(state, row["_ptext"] or "")
-    pieces = [["1" if c else "0", k, t, str(o)] for c, k, t, o in segs]
-    return state, {"kind": kind, "is_header": header, "n_starts": starts,
-                   "segs": json.dumps(pieces), "state_after": state}
+    state_after, kind, header, starts, segs = scan_line(state, row["_ptext"] or "")
+    pieces = [[str(int(c)), k, t, str(o), str(int(led)), str(int(trailed))] for c, k, t, o, led, trailed in segs]
+    return state_after, {"kind": kind, "is_header": header, "is_end": state == "C" and kind == "other", "n_starts": starts,
+                         "segs": json.dumps(pieces), "state_after": state_after}
 
 
 CLASSIFY_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("is_header", T.BooleanType()),
+    T.StructField("is_end", T.BooleanType()),
     T.StructField("n_starts", T.IntegerType()), T.StructField("segs", T.StringType()),
     T.StructField("state_after", T.StringType())])
 
@@ -253,7 +262,7 @@ def dollar_tags(decoded: DataFrame) -> list[str]:
 
 def classify(decoded: DataFrame, tags: list[str]) -> DataFrame:
     """Per physical line: kind ('copy', 'insert', 'other'), COPY header flag, statement pieces."""
-    states = BASE_STATES + [f"D:{t}:{ret}" for t in tags for ret in ("SO", "SC")]
+    states = BASE_STATES + [f"D:{t}:{ret}" for t in tags for ret in STATEMENT_KINDS if ret != "I"]
     x = decoded.withColumn("_ptext", clean_text(F.col("text"), F.col("line_no")))
     out = run_machine(x, FILE, "line_no", ["_ptext"], states, "N", _step, CLASSIFY_SCHEMA)
     return x.join(out, [*FILE, "line_no"], "inner")
@@ -280,7 +289,7 @@ def split_qualified(name: Column) -> tuple[Column, Column]:
 
 
 def copy_blocks(classified: DataFrame) -> DataFrame:
-    """COPY header lines: dump, file, header line_no, spelling, table (bare), columns, delimiter."""
+    """COPY header lines: dump, file, header line_no, spelling, table (bare), columns, delimiter, column_text (as written)."""
     h = classified.filter(F.col("is_header"))
     spelling = F.regexp_extract("_ptext", COPY_HEADER_SQL, 1)
     qual, bare = split_qualified(spelling)
@@ -289,7 +298,8 @@ def copy_blocks(classified: DataFrame) -> DataFrame:
     given = F.regexp_extract("_ptext", COPY_DELIMITER, 1)
     delimiter = F.when(given.isin("", "\\t"), F.lit("\t")).otherwise(given)
     return h.select(*FILE, F.col("line_no").alias("header_line"), spelling.alias("spelling"),
-                    qual.alias("qualifier"), bare.alias("table"), cols.alias("columns"), delimiter.alias("delimiter"))
+                    qual.alias("qualifier"), bare.alias("table"), cols.alias("columns"), delimiter.alias("delimiter"),
+                    F.regexp_extract("_ptext", COPY_HEADER_SQL, 2).alias("column_text"))
 
 
 def copy_fields(text: Column, delimiter: Column) -> Column:
@@ -305,14 +315,14 @@ def copy_rows(classified: DataFrame) -> DataFrame:
     """Data lines of COPY blocks with their block's table and columns.
 
     Output: dump, file, line_no, header_line, spelling, qualifier, table,
-    columns, row_no (line's ordinal in its block), fields.
+    columns, column_text, row_no (line's ordinal in its block), fields.
     """
     hdr = carry_forward(classified, FILE, "line_no",
                         F.when(F.col("is_header"), F.col("line_no")), "header_line", inclusive=True)
     data = hdr.filter(F.col("kind") == "copy")
     blocks = copy_blocks(classified)
     return (data.join(blocks, [*FILE, "header_line"], "inner")
-            .select(*FILE, "line_no", "header_line", "spelling", "qualifier", "table", "columns",
+            .select(*FILE, "line_no", "header_line", "spelling", "qualifier", "table", "columns", "column_text",
                     (F.col("line_no") - F.col("header_line")).alias("row_no"),
                     copy_fields(F.col("_ptext"), F.col("delimiter")).alias("fields")))
 
@@ -320,10 +330,10 @@ def copy_rows(classified: DataFrame) -> DataFrame:
 # Statements ------------------------------------------------------------------
 
 def statement_pieces(classified: DataFrame) -> DataFrame:
-    """The part of each line that belongs to an INSERT or CREATE TABLE statement.
+    """The parts of each line that belong to the statements of ``STATEMENT_KINDS``.
 
     Output: dump, file, stmt_no (per file, from 0), stmt_kind, line_no,
-    text, opened (parentheses left open, see ``scan_line``).
+    text, opened (parentheses left open), led and trailed (see ``scan_line``).
     """
     x = running_sum(classified.filter(F.col("segs") != F.lit("[]")), FILE, "line_no",
                     F.col("n_starts"), "_starts_before", inclusive=False)
@@ -336,7 +346,8 @@ def statement_pieces(classified: DataFrame) -> DataFrame:
     stmt_no = F.when(cont, F.col("_starts_before") - 1).otherwise(F.col("_starts_before") + F.col("_i") - F.col("_fc"))
     return segs.select(*FILE, stmt_no.alias("stmt_no"), F.try_element_at("_seg", F.lit(2)).alias("stmt_kind"),
                        "line_no", F.try_element_at("_seg", F.lit(3)).alias("text"),
-                       F.try_element_at("_seg", F.lit(4)).cast("long").alias("opened"))
+                       F.try_element_at("_seg", F.lit(4)).cast("long").alias("opened"),
+                       *((F.try_element_at("_seg", F.lit(i)) == "1").alias(name) for i, name in ((5, "led"), (6, "trailed"))))
 
 
 def joined_lines() -> Column:
@@ -346,7 +357,7 @@ def joined_lines() -> Column:
 
 
 def whole_statements(pieces: DataFrame, kind: str) -> DataFrame:
-    """The 'create' or 'insert' statements as one text each: dump, file, stmt_no, first_line, text."""
+    """The statements of a kind as one text each: dump, file, stmt_no, first_line, text."""
     return (pieces.filter(F.col("stmt_kind") == kind).groupBy(*FILE, "stmt_no")
             .agg(F.min("line_no").alias("first_line"), joined_lines().alias("text")))
 
