@@ -21,7 +21,7 @@ from kiln.functions import text as tx
 from kiln.functions.scan import ordinal, running_sum, carry_forward
 from kiln.session import ensure_checkpoint_dir, output_path, read_input, run_id
 from kiln.sinks import scripts
-from kiln.sinks.dataset import database_name, register_table
+from kiln.sinks.dataset import changed, database_name, publish_dataset
 from kiln.sources import dumps as dp
 
 LINES = "dump_lines"
@@ -260,32 +260,37 @@ def table_columns(ds: DumpSet, staged: DataFrame) -> dict[tuple[str, str], list[
     return out
 
 
-def save_dump_tables(ds: DumpSet, rows: DataFrame | None = None) -> dict[tuple[str, str], str]:
-    """Save each dump's tables as one dataset; created-but-empty tables are saved empty.
-
-    ``rows`` are those to save, by default all.
+def write_dump_tables(ds: DumpSet, rows: DataFrame | None = None) -> dict[str, dict[str, tuple[str, T.StructType]]]:
+    """Write each dump's tables, created-but-empty ones included: dump -> table -> (folder, schema).
 
-    The long rows are staged once, partitioned by dump and table, so each
-    typed table reads only its own folder and the table list comes from the
-    staged rows instead of a second pass over the dump.
+    ``rows`` are those to write, by default all.  The long rows are staged
+    once, partitioned by dump and table, so each typed table reads only its own
+    folder and the table list comes from the staged rows instead of a second
+    pass over the dump.
     """
     spark = ds.spark
     ds.check_qualifiers()
     base = output_path(spark, "dumps", run_id())
     stage = f"{base}/_rows"
-    (ds.rows if rows is None else rows).select("dump", "table", "columns", "values").write.mode("errorifexists") \
-        .partitionBy("dump", "table").parquet(stage)
-    staged = spark.read.parquet(stage)
-    locations = {}
+    rows = (ds.rows if rows is None else rows).select("columns", "values", "dump", "table")
+    rows.write.mode("errorifexists").partitionBy("dump", "table").parquet(stage)
+    staged = spark.read.schema(rows.schema).parquet(stage)
+    written: dict[str, dict[str, tuple[str, T.StructType]]] = {}
     for (dump, table), cols in sorted(table_columns(ds, staged).items()):
         rows = staged.filter((F.col("dump") == dump) & (F.col("table") == table))
-        out = typed_table(rows, cols) if cols else rows.select(F.lit(None).cast("string").alias("value"))
+        out = changed(table, typed_table(rows, cols) if cols else rows.select(F.lit(None).cast("string").alias("value")))
         path = f"{base}/{database_name(dump)}/{_safe(table)}"
         out.write.mode("errorifexists").parquet(path)
-        locations[(dump, table)] = path
-    for (dump, table), path in locations.items():
-        register_table(spark, database_name(dump), table, path, spark.read.parquet(path).schema)
-    return locations
+        written.setdefault(dump, {})[table] = (path, out.schema)
+    return written
+
+
+def save_dump_tables(ds: DumpSet, rows: DataFrame | None = None) -> dict[tuple[str, str], str]:
+    """Write each dump's tables and publish them as one dataset per dump: (dump, table) -> folder."""
+    written = write_dump_tables(ds, rows)
+    for dump, tables in written.items():
+        publish_dataset(ds.spark, dump, tables)
+    return {(dump, table): path for dump, tables in written.items() for table, (path, _) in tables.items()}
 
 
 def _safe(name: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.session import output_path, read_input, run_id
-from kiln.sinks.dataset import database_name, path_exists, register_table, write_empty
+from kiln.sinks.dataset import changed, database_name, path_exists, publish_dataset, write_empty
 from kiln.sinks.layout import month_of, write_layout
 from kiln.spec import TRIPS_DATASET
 
@@ -37,10 +37,9 @@ def monthly_summary(trips: DataFrame) -> DataFrame:
 def save_trips(spark: SparkSession, trips: DataFrame, dataset: str = TRIPS_DATASET,
                table: str = "trips") -> str:
     """Save trips as the dataset's table, laid out by pick-up month."""
-    path = output_path(spark, "trips", database_name(dataset), run_id(), table)
+    trips, path = changed(table, trips), output_path(spark, "trips", database_name(dataset), run_id(), table)
     write_layout(trips, path, PICKUP, "pickup_month", month_of(F.col(PICKUP)))
-    register_table(spark, database_name(dataset), table, path,
-                   spark.read.parquet(path).schema)
+    publish_dataset(spark, dataset, {table: (path, spark.read.parquet(path).schema)})
     return path
 
 
@@ -98,15 +97,13 @@ def quarantine_bad_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     staged = trips.withColumn("reasons", trip_reasons()).withColumn(
         "status", F.when(F.size("reasons") == 0, "clean").otherwise("quarantine"))
     staged.write.mode("errorifexists").partitionBy("status").parquet(base)
-    db = database_name(TRIPS_DATASET)
     clean_path, bad_path = f"{base}/status=clean", f"{base}/status=quarantine"
     back = spark.read.parquet(base)
     clean_schema = back.drop("status", "reasons").schema
     bad_schema = back.drop("status").schema
     for path, schema in ((clean_path, clean_schema), (bad_path, bad_schema)):
         _ensure_folder(spark, path, schema)
-    register_table(spark, db, "trips", clean_path, clean_schema)
-    register_table(spark, db, "trips_quarantine", bad_path, bad_schema)
+    publish_dataset(spark, TRIPS_DATASET, {"trips": (clean_path, clean_schema), "trips_quarantine": (bad_path, bad_schema)})
     reasons = (back.select(F.explode(
         F.when(F.col("status") == "clean", F.array(F.lit("clean"))).otherwise(F.col("reasons")))
         .alias("reason")))

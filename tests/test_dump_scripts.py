@@ -4,24 +4,13 @@ from __future__ import annotations
 
 import re
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from kiln.operators.fits import misfit, type_rule
 from kiln.plans import dump_datasets, dump_rewrites, dumps
 from kiln.session import output_path
-
-
-def folder_of(path, scripts: dict[tuple[str, str], str], table: str = "dump_lines") -> str:
-    """A folder of input tables: the scripts by (dump, file) in ``table``, and no rows in the other one."""
-    rows = [(dump, file, i + 1, line.encode()) for (dump, file), text in scripts.items() for i, line in enumerate(text.split("\n"))]
-    for name in ("dump_lines", "port_lines"):
-        columns = list(zip(*rows)) if rows and name == table else [()] * 4
-        types = [pa.string(), pa.string(), pa.int64(), pa.binary()]
-        pq.write_table(pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=["dump", "file", "line_no", "line"]), path / f"{name}.parquet")
-    return str(path)
+from table_compare import folder_of
 
 
 def test_every_insert_is_read_in_order(spark, tmp_path):
