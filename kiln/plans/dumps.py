@@ -260,13 +260,28 @@ def table_columns(ds: DumpSet, staged: DataFrame) -> dict[tuple[str, str], list[
     return out
 
 
+def lost_values(rows: DataFrame, columns: dict[tuple[str, str], list[tuple[str, str]]]) -> DataFrame:
+    """The values that don't fit the types in ``columns``: dump, table, column_name, type, value, with the whole row in columns and values."""
+    types = rows.sparkSession.createDataFrame([(dump, table, cols) for (dump, table), cols in columns.items()],
+                                              "dump string, table string, _typed array<struct<name:string,type:string>>")  # one row per table
+
+    def lost(value: Column, dtype: Column) -> Column:
+        fails = F.lit(False)
+        for name in sorted({t for cols in columns.values() for _, t in cols if t != "string"}):
+            fails = F.when(dtype == name, value.try_cast(name).isNull()).otherwise(fails)
+        return value.isNotNull() & fails
+    cells = F.transform("_typed", lambda c: F.struct(c["name"].alias("column_name"), c["type"].alias("type"), value_at(c["name"]).alias("value")))
+    return rows.join(types, ["dump", "table"]).select("dump", "table", "columns", "values", F.inline(F.filter(cells, lambda c: lost(c["value"], c["type"]))))
+
+
 def write_dump_tables(ds: DumpSet, rows: DataFrame | None = None) -> dict[str, dict[str, tuple[str, T.StructType]]]:
     """Write each dump's tables, created-but-empty ones included: dump -> table -> (folder, schema).
 
     ``rows`` are those to write, by default all.  The long rows are staged
     once, partitioned by dump and table, so each typed table reads only its own
     folder and the table list comes from the staged rows instead of a second
-    pass over the dump.
+    pass over the dump.  Values that a typed table can't hold are NULL there,
+    and ``reports/dump_values_lost`` keeps them.
     """
     spark = ds.spark
     ds.check_qualifiers()
@@ -276,7 +291,9 @@ def write_dump_tables(ds: DumpSet, rows: DataFrame | None = None) -> dict[str, d
     rows.write.mode("errorifexists").partitionBy("dump", "table").parquet(stage)
     staged = spark.read.schema(rows.schema).parquet(stage)
     written: dict[str, dict[str, tuple[str, T.StructType]]] = {}
-    for (dump, table), cols in sorted(table_columns(ds, staged).items()):
+    columns = table_columns(ds, staged)
+    lost_values(staged, columns).write.mode("errorifexists").parquet(output_path(spark, "reports", "dump_values_lost", run_id()))
+    for (dump, table), cols in sorted(columns.items()):
         rows = staged.filter((F.col("dump") == dump) & (F.col("table") == table))
         out = changed(table, typed_table(rows, cols) if cols else rows.select(F.lit(None).cast("string").alias("value")))
         path = f"{base}/{database_name(dump)}/{_safe(table)}"
@@ -467,8 +484,8 @@ def _literal(v: Column, sql_type: Column, dialect: str) -> Column:
     return F.coalesce(lit, F.lit("NULL"))
 
 
-def _insert_export(spark: SparkSession, base_dir: str, dialect: str, kind: str) -> DataFrame:
-    ds = DumpSet(spark, base_dir)
+def insert_export(ds: DumpSet, dialect: str, base: str) -> DataFrame:
+    """Write the schema and data parts of each dump's load script below ``base``; returns the INSERTs."""
     rows, cols = _export_rows(ds)
     meta = cols.groupBy("dump", "table").agg(F.array_sort(F.collect_list(F.struct("position", "name", "type")))
                                              .alias("_decl"))
@@ -481,9 +498,8 @@ def _insert_export(spark: SparkSession, base_dir: str, dialect: str, kind: str)
                     F.array_join(F.transform(decl, lambda c: q(c["name"])), ", "), F.lit(") VALUES "))
     tup = F.concat(F.lit("("), F.array_join(F.transform(decl, lambda c: _literal(value_at(c["name"]), c["type"], dialect)),
                                             ", "), F.lit(")"))
-    out = scripts.insert_batches(x, ["dump", "table"], "row_no", tup, head)
-    base = output_path(spark, "exports", kind, run_id())
-    _write_schema(spark, ds, cols, f"{base}/01-schema", dialect)
+    out = scripts.insert_batches(x, ["dump", "table"], "row_no", tup, head).checkpoint()
+    _write_schema(ds.spark, ds, cols, f"{base}/01-schema", dialect)
     scripts.write_text_part(out.withColumnRenamed("statement", "text"), f"{base}/02-data",
                             ["table", "batch_no"], partition_by=["dump"])
     if dialect == "mysql":
@@ -505,14 +521,9 @@ def _write_schema(spark: SparkSession, ds: DumpSet, cols: DataFrame, path: str,
     scripts.write_text_part(ddl, path, ["_seq_key"], partition_by=["dump"])
 
 
-def export_dump_for_mysql(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each dump's rows as MySQL multi-row INSERTs of at most 500 rows, with mapped types."""
-    return _insert_export(spark, base_dir, "mysql", "dump_mysql")
-
-
 def export_dump_for_sqlite(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each dump's rows as SQLite/DuckDB multi-row INSERTs with double-quoted identifiers."""
-    return _insert_export(spark, base_dir, "sqlite", "dump_sqlite")
+    return insert_export(DumpSet(spark, base_dir), "sqlite", output_path(spark, "exports", "dump_sqlite", run_id()))
 
 
 def number_items(items: DataFrame) -> DataFrame:
@@ -524,6 +535,28 @@ def number_items(items: DataFrame) -> DataFrame:
             .withColumn("seq", F.col("_before") + F.col("_place")).drop("_before", "_place"))
 
 
+def text_beside_inserts(lines: DataFrame, pieces: DataFrame) -> DataFrame:
+    """What stands before, between and after the INSERTs of a line, such as a comment or another statement.
+
+    Returns dump, file, line_no, text and ``_sub``: twice the number of the
+    statement that the text comes before, so odd numbers place the statements.
+    """
+    held = (pieces.filter(F.col("stmt_kind") == "insert").groupBy(*FILE, "line_no")
+            .agg(F.array_sort(F.collect_list(F.struct("stmt_no", F.col("text").alias("piece")))).alias("_pieces")))
+    start = F.struct(F.col("text").alias("rest"), F.array().cast("array<struct<_sub:bigint,text:string>>").alias("beside"))
+
+    def cut(state: Column, p: Column) -> Column:
+        at = F.call_function("instr", state["rest"], p["piece"])
+        before = F.struct((2 * p["stmt_no"]).cast("long").alias("_sub"), F.call_function("left", state["rest"], at - 1).alias("text"))
+        return F.struct(F.substr(state["rest"], at + F.length(p["piece"])).alias("rest"), F.array_append(state["beside"], before).alias("beside"))
+
+    def whole(state: Column) -> Column:
+        last = (2 * F.element_at("_pieces", -1)["stmt_no"] + 2).cast("long")
+        return F.array_append(state["beside"], F.struct(last.alias("_sub"), state["rest"].alias("text")))
+    found = lines.join(held, [*FILE, "line_no"]).select(*FILE, "line_no", F.inline(F.aggregate("_pieces", start, cut, whole)))
+    return found.filter(F.col("text").rlike(r"\S")).select(*FILE, "line_no", "_sub", "text")
+
+
 def export_dump_for_cockroach(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge runs of consecutive single-table INSERTs into statements of at most 500.
 
@@ -543,13 +576,13 @@ def export_dump_for_cockroach(spark: SparkSession, base_dir: str) -> DataFrame:
     tuples = ds.tuples.groupBy(*FILE, "stmt_no").agg(
         F.array_sort(F.collect_list(F.struct("tuple_no", "tuple_text"))).alias("_t"))
     stmts = stmts.join(tuples, [*FILE, "stmt_no"], "left").select(
-        *FILE, "line_no", F.col("stmt_no").cast("long").alias("_sub"), "text",
+        *FILE, "line_no", (2 * F.col("stmt_no") + 1).cast("long").alias("_sub"), "text",
         F.when(has_list, head).alias("_key"), head.alias("_head"),
         F.array_join(F.transform("_t", lambda t: t["tuple_text"]), ",").alias("_values"))
-    others = (cl.join(with_ins, FILE, "left_semi").filter(F.col("kind") != "insert")
-              .select(*FILE, "line_no", F.lit(-1).cast("long").alias("_sub"), F.col("_ptext").alias("text"),
-                      F.lit(None).cast("string").alias("_key"), F.lit(None).cast("string").alias("_head"),
-                      F.lit(None).cast("string").alias("_values")))
+    lines = cl.join(with_ins, FILE, "left_semi").select(*FILE, "line_no", "kind", F.col("_ptext").alias("text"))
+    others = (lines.filter(F.col("kind") != "insert").select(*FILE, "line_no", F.lit(-1).cast("long").alias("_sub"), "text")
+              .unionByName(text_beside_inserts(lines, ds.pieces))
+              .select("*", *(F.lit(None).cast("string").alias(c) for c in ("_key", "_head", "_values"))))
     items = stmts.unionByName(others)
     items = number_items(items)
     prev = items.select(*FILE, (F.col("seq") + 1).alias("seq"), F.col("_key").alias("_prev_key"))
@@ -566,7 +599,7 @@ def export_dump_for_cockroach(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("_head"), F.lit(" VALUES "), F.array_join(F.transform("_vals", lambda v: v["_values"]), ","), F.lit(";")))
     merged = F.when(F.col("_head").isNull(), F.lit(0)).otherwise(F.col("_n"))
     out = groups.select(*FILE, "_first", merged.alias("merged"), text.alias("text"))
-    out = ordinal(out, FILE, "_first", "ordinal")
+    out = ordinal(out, FILE, "_first", "ordinal").checkpoint()
     base = output_path(spark, "exports", "dump_cockroach", run_id())
     scripts.write_text_part(out, base, ["ordinal"], partition_by=FILE)
     return out.select("dump", "file", "ordinal", "merged", "text")

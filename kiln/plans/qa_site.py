@@ -155,9 +155,14 @@ def _all_ids(lines: DataFrame) -> DataFrame:
 
 
 def estimate_distinct_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows and distinct Ids per table, both exact."""
-    rows = _all_ids(qa_lines(spark, base_dir))
-    return key_ops.distinct_per_group(rows, ["site", "table_name"], "Id")
+    """Rows and distinct Ids per table, both exact; tables without rows have 0 of both."""
+    lines = qa_lines(spark, base_dir)
+    return _for_every_table(lines, key_ops.distinct_per_group(_all_ids(lines), ["site", "table_name"], "Id"))
+
+
+def _for_every_table(lines: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row of counts per table that a site delivers; 0 where ``counts`` has none."""
+    return present_tables(lines).join(counts, ["site", "table_name"], "left").fillna(0)
 
 
 def find_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -188,7 +193,7 @@ def drop_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
                                         row_key="line_no", parent_key="Id", never_drop=("users",))
     kept = {name: df.drop("line_no") for name, df in kept.items()}
     save_grouped_tables(spark, "site", kept, present, "qa_clean")
-    return report.join(present_tables(lines), ["site", "table_name"], "left_semi")
+    return _for_every_table(lines, report)
 
 
 def qa_site_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
--- Rows and distinct non-NULL Ids per site and declared table, counted exactly.
-WITH r AS (
-  SELECT site, lower(regexp_replace(file, '\.xml$', '')) AS table_name,
-         TRY_CAST(NULLIF(regexp_extract(line, '\sId="([^"]*)"', 1), '') AS INTEGER) AS Id
-  FROM qa_xml_lines WHERE regexp_matches(line, '^\s*<row\s.*/>\s*$')
-    AND file IN ('Users.xml', 'Posts.xml', 'Comments.xml', 'Votes.xml', 'Badges.xml', 'Tags.xml',
+-- Rows and distinct non-NULL Ids per site and delivered table, counted exactly; 0 for tables without rows.
+WITH l AS (
+  SELECT site, lower(regexp_replace(file, '\.xml$', '')) AS table_name, line,
+         regexp_matches(line, '^\s*<row\s.*/>\s*$') AS is_row
+  FROM qa_xml_lines
+  WHERE file IN ('Users.xml', 'Posts.xml', 'Comments.xml', 'Votes.xml', 'Badges.xml', 'Tags.xml',
                  'PostLinks.xml', 'PostHistory.xml'))
-SELECT site, table_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT Id) AS BIGINT) AS distinct_ids
-FROM r GROUP BY site, table_name
+SELECT site, table_name, CAST(count(*) FILTER (is_row) AS BIGINT) AS rows,
+       CAST(count(DISTINCT TRY_CAST(NULLIF(regexp_extract(line, '\sId="([^"]*)"', 1), '') AS INTEGER))
+            FILTER (is_row) AS BIGINT) AS distinct_ids
+FROM l GROUP BY site, table_name
