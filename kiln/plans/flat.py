@@ -22,7 +22,7 @@ from kiln.sinks import scripts
 from kiln.sinks.dataset import save_grouped_tables
 from kiln.sources import delimited as dl
 from kiln.sources import records as rec
-from kiln.spec import ARTISTS, BUNDLE_WRAPPED_WIDTH, CITIES, FLIGHT_TABLES, MUSEUM_TABLES, ROUTES
+from kiln.spec import ARTISTS, BUNDLE_WRAPPED_WIDTH, CITIES, FLIGHT_TABLES, MUSEUM_TABLES, ROUTES, TableSpec
 
 LINES = "flat_lines"
 GROUP = ["dataset"]
@@ -190,16 +190,19 @@ def write_import_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     base = output_path(spark, "exports", "routes_csv", run_id())
     scripts.write_text_part(routes.withColumnRenamed("record", "text"), f"{base}/data", ["line_no"],
                             partition_by=["dataset"])
-    files = spark.read.format("binaryFile").load(f"{base}/data").select("path", "dataset")
-    cols = ", ".join(ROUTES.names)
-    statements = []
-    for ds in sorted({r.dataset for r in files.select("dataset").distinct().collect()}):
-        names = sorted(r.path for r in files.filter(F.col("dataset") == ds).select("path").collect())
-        listed = ", ".join(f"'{p}'" for p in names)
-        statements.append((ds, f"IMPORT INTO routes ({cols}) CSV DATA ({listed}) WITH nullif = '\\N';"))
+    _write_imports(spark, base, ROUTES, "\\N")
+    return routes.select("dataset", "line_no", "record")
+
+
+def _write_imports(spark: SparkSession, base: str, spec: TableSpec, null: str) -> None:
+    """Write one statement per dataset that imports the CSV files below ``base``, in order, with ``null`` as NULL."""
+    files: dict[str, list[str]] = {}
+    for r in spark.read.format("binaryFile").load(f"{base}/data").select("path", "dataset").collect():
+        files.setdefault(r.dataset, []).append(r.path)
+    statements = [(ds, f"IMPORT INTO {spec.name} ({', '.join(spec.names)}) CSV DATA ({', '.join(repr(p) for p in sorted(paths))}) WITH nullif = '{null}';")
+                  for ds, paths in sorted(files.items())]
     if statements:
         scripts.write_small_part(spark, f"{base}/import", statements, ["dataset"])
-    return routes.select("dataset", "line_no", "record")
 
 
 # Museum -------------------------------------------------------------------
@@ -244,6 +247,25 @@ def build_museum_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce("long_records", F.lit(0)).cast("long").alias("long_records")))
 
 
+def export_museum_import_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write each museum table as headerless import CSV, with its schema and the statements that import it.
+
+    Missing and empty values are empty fields, which the import reads as NULL.
+    """
+    parts = []
+    for file, spec in MUSEUM_TABLES.items():
+        record = F.concat_ws(",", *(tx.csv_field(F.col(c), null_marker="") for c in spec.names))
+        records = museum_records(spark, base_dir, file).select("dataset", F.lit(spec.name).alias("table_name"), "record_no", record.alias("record")).checkpoint()
+        base = output_path(spark, "exports", "museum_csv", run_id(), spec.name)
+        scripts.write_text_part(records, f"{base}/data", ["record_no"], text="record", partition_by=["dataset"])
+        datasets = [r.dataset for r in records.select("dataset").distinct().collect()]
+        if datasets:
+            scripts.write_small_part(spark, f"{base}/schema", [(d, scripts.create_table(spec, "cockroach")) for d in datasets], ["dataset"])
+            _write_imports(spark, base, spec, "")
+        parts.append(records)
+    return _union(parts)
+
+
 # Bundles ------------------------------------------------------------------
 
 FILE_GROUP = ["dataset", "file"]

@@ -233,6 +233,29 @@ def qa_site_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                               for c in ("questions", "answers", "answered", "accepted")]))
 
 
+def qa_thread_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One nested document per question: its text, tags and author, its comments, and its answers with theirs."""
+    lines = qa_lines(spark, base_dir)
+
+    def table(name: str, *columns: str) -> DataFrame:
+        rows = xml_rows.read_table(lines, name, typed=True, keep=("site", "line_no")).select("site", "Id", "line_no", *columns)
+        return key_ops.first_per_key(rows.dropna(subset=["Id"]), ["site", "Id"], "line_no").drop("line_no")
+    authors = table("users", "DisplayName").select("site", F.col("Id").alias("OwnerUserId"), F.col("DisplayName").alias("author"))
+    comments = table("comments", "PostId", "Text").groupBy("site", F.col("PostId").alias("Id")).agg(
+        F.array_sort(F.collect_list(F.struct("Id", "Text"))).alias("_comments"))
+    texts = F.coalesce(F.transform("_comments", lambda c: c["Text"]), F.array().cast("array<string>"))
+    posts = (table("posts", "PostTypeId", "ParentId", "AcceptedAnswerId", "OwnerUserId", "Score", "Title", "Body", "Tags").filter(F.col("PostTypeId").isin(1, 2))
+             .join(authors, ["site", "OwnerUserId"], "left").join(comments, ["site", "Id"], "left").withColumn("comments", texts).drop("_comments"))
+    answers = (posts.filter("PostTypeId = 2 and ParentId is not null").groupBy("site", F.col("ParentId").alias("Id"))
+               .agg(F.array_sort(F.collect_list(F.struct("Id", "author", "Score", "Body", "comments"))).alias("_answers")))
+    nested = F.transform("_answers", lambda a: F.struct(
+        a["Id"].alias("id"), a["author"].alias("author"), a["Score"].alias("score"), F.coalesce(a["Id"] == F.col("AcceptedAnswerId"), F.lit(False)).alias("accepted"),
+        a["Body"].alias("body"), a["comments"].alias("comments")))
+    return posts.filter("PostTypeId = 1").join(answers, ["site", "Id"], "left").select(
+        "site", F.col("Id").alias("question_id"), F.col("Title").alias("title"), F.col("Body").alias("body"), "author", tag_list(F.col("Tags")).alias("tags"), "comments",
+        F.coalesce(nested, F.array().cast("array<struct<id:int,author:string,score:int,accepted:boolean,body:string,comments:array<string>>>")).alias("answers"))
+
+
 def xml_attribute_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Attributes in row elements that the declared schema does not know, with an example."""
     rows = xml_rows.with_all_attributes(xml_rows.qa_rows(qa_lines(spark, base_dir)))

@@ -115,6 +115,18 @@ def _ensure_folder(spark: SparkSession, path: str, schema) -> None:
         write_empty(spark, path, schema)
 
 
+def typical_trips_by_zone_pair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a trip between two zones usually takes and costs: exact medians over clean trips, each counted once.
+
+    The medians gather how often each different value occurs, combined in every
+    task first, so a busy pair of zones never gathers its rows.
+    """
+    trips = read_parquet_table(spark, base_dir).filter(F.size(trip_reasons()) == 0).distinct()
+    micros = F.timestamp_diff("MICROSECOND", F.col(PICKUP), F.col(DROPOFF))
+    return trips.groupBy("PULocationID", "DOLocationID").agg(
+        F.count("*").alias("trips"), (F.median(micros) / 60e6).alias("median_minutes"), F.median("total_amount").alias("median_total"))
+
+
 def trips_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per pick-up zone: groups of identical trip rows and the surplus copies.
 
