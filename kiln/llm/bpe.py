@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from kiln.llm.frames import tidy
+from kiln.llm.frames import kept_in_worker, tidy
 
 # White space as Unicode defines it; str.isspace() also counts U+001C to U+001F.
 SPACES = "\t\n\x0b\x0c\r \x85\xa0  -     　"
@@ -241,7 +241,7 @@ class Codec:
         return b"".join(map(labels.__getitem__, array("I", ids))).decode("utf-8", "replace")
 
 
-@functools.lru_cache(maxsize=2)
+@kept_in_worker
 def codec(tokenizer_file: str) -> Codec:
     """The codec of a file, kept with its caches for all tasks of a worker."""
     return Codec(tokenizer_file)

@@ -29,6 +29,27 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+_KEPT: dict[tuple, object] = {}  # in each Python worker: what the operator that runs there keeps between tasks
+
+
+def kept_in_worker(make: Callable) -> Callable:
+    """``make`` with its last result kept for later tasks of the worker, until another operator's tasks run there."""
+    @functools.wraps(make)
+    def get(*args):
+        key = (make.__module__, make.__qualname__, *args)
+        if key not in _KEPT:
+            _KEPT.clear()
+            _KEPT[key] = make(*args)
+        return _KEPT[key]
+    return get
+
+
+def drop_kept_by_others(module: str | None) -> None:
+    """Free what operators of other modules keep in this worker."""
+    for key in [k for k in _KEPT if k[0] != module]:
+        del _KEPT[key]
+
+
 def tidy(task: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task function that at its end gives the memory it no longer uses back to the system.
 
@@ -36,6 +57,7 @@ def tidy(task: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -
     """
     @functools.wraps(task)
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_kept_by_others(getattr(task, "__module__", None))
         yield from task(batches)
         pa.default_memory_pool().release_unused()
         trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc alone has it

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.llm.bpe import blocks, byte_characters
-from kiln.llm.frames import tidy
+from kiln.llm.frames import kept_in_worker, tidy
 
 CACHED_WORDS = 800_000
 PACK_BYTES = 1 << 20
@@ -107,7 +107,7 @@ class CachedEncoder:
         return encoded
 
 
-@functools.lru_cache(maxsize=1)
+@kept_in_worker
 def encoder(tokenizer_file: str) -> CachedEncoder:
     """The encoder of a file, kept with its cache for all tasks of a worker."""
     return CachedEncoder(tokenizer_file)
