@@ -90,3 +90,14 @@ def test_references_are_found_by_values(spark, tmp_path):
                                 + "\n".join(f"k{i}\tk{i % 2}{'x' * (i % 2)}" for i in [*range(9), 99, 1, 1]) + "\n\\."})
     got = {tuple(r) for r in dump_datasets.discover_dump_references(spark, base).collect()}
     assert got == {("d", "p", "g", "p", "k", 1, 1), ("d", "c", "r", "p", "k", 10, 9), ("d", "p", "g", "c", "r", 1, 1), ("d", "p", "k", "c", "r", 10, 9)}
+
+
+def test_one_scan_counts_the_rows_of_all_tables(spark, tmp_path):
+    sizes = {("a b", "x+y"): 3, ("a b", "none"): 0, ("c%", "months"): 5}
+    folders = {key: f"{tmp_path}/{key[0]}/{key[1]}" for key in sizes}
+    for key, n in sizes.items():
+        rows = spark.range(n).withColumn("month", F.col("id") % 2)
+        (rows.write.partitionBy("month") if key[1] == "months" else rows.write).parquet(folders[key])
+    counts = ops.count_saved(spark, folders)
+    assert {(r.dataset, r.table_name): r.row_count for r in counts.collect()} == sizes
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
