@@ -214,3 +214,17 @@ def test_a_long_insert_is_read_in_short_runs(spark):
     want = [[str(i), f"n{i}"] for i in range(300)] + [["300", "open ( and\n(1, 2); 'quoted' )"], ["301", "now()"], ["302", None]]
     assert got == [("t", i, 1, ["id", "note (text)"], v) for i, v in enumerate(want)]
     assert [(r.tuple_no, r["values"]) for r in sources.insert_tuples(runs).where("table = 'u'").orderBy("tuple_no").collect()] == [(0, ["1"]), (1, ["2"])]
+
+
+def test_states_that_a_line_cannot_end_are_not_scanned(monkeypatch):
+    # Made-up lines of a dump, each taken in every state that a part of the dump may begin in.
+    lines = ["", "1\tplain text", "it's", "''", "a */ b", "x $$ y", "$f$;", "\\.", "\\. ", "\\.x", "); INSERT INTO t VALUES (1", "-- note", "GO", "COPY t (a) FROM stdin;", "/* open"]
+    states = [*sources.BASE_STATES, *(f"D:{tag}:{s}" for tag in ("", "f") for s in ("SC", "SK", "SF", "SO"))]
+    for state in states:
+        for line in lines:
+            assert sources.next_state(state, line) == sources.scan_line(state, line)[0], (state, line)
+    scanned = []
+    monkeypatch.setattr(sources, "scan_line", lambda state, text: scanned.append(state) or (state,))
+    for state in states:
+        sources.next_state(state, "1\tplain text")
+    assert scanned == ["N", "SO"]
