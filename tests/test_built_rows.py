@@ -8,6 +8,7 @@ values that do not fit their target types).
 from __future__ import annotations
 
 import csv
+import datetime
 import io
 import os
 import re
@@ -19,7 +20,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from kiln.operators import references
-from kiln.plans import dumps, flat, qa_exports, qa_site, trips
+from kiln.plans import dumps, flat, ops, qa_exports, qa_site, trips
 from kiln.session import read_input
 from kiln.sinks import scripts
 from kiln.sinks.layout import month_of
@@ -228,3 +229,17 @@ def test_states_that_a_line_cannot_end_are_not_scanned(monkeypatch):
     for state in states:
         sources.next_state(state, "1\tplain text")
     assert scanned == ["N", "SO"]
+
+
+def test_verdicts_read_the_counts_once(spark):
+    at = datetime.datetime(2024, 1, 1)
+    rules = [("a", "t", "3", at), ("a", "low", '">=9"', at), ("a", "gone", "1", at), ("a", "two", "1", at), ("a", "two", "2", at), ("b", "x", "1", at), ("b", "y", "1", at)]
+    expected = spark.createDataFrame(rules, "dataset string, table_name string, rule string, recorded_at timestamp")
+    ids = {0: ("a", "t", 3), 1: ("a", "low", 8), 2: ("a", "new", 1), 3: ("a", "two", 1), 4: ("b", "z", 5), 5: ("c", "t", 1)}
+    built = spark.range(6).selectExpr(*(f"element_at(array({', '.join(repr(r[i]) for r in ids.values())}), int(id) + 1) as {name}"
+                                        for i, name in enumerate(("dataset", "table_name", "row_count"))))
+    verdicts = ops.verify_counts(expected, built)
+    assert sorted(((r.dataset, r.table_name, r.actual_count, r.verdict) for r in verdicts.collect()), key=str) == sorted([
+        ("a", "t", 3, "ok"), ("a", "low", 8, "mismatch"), ("a", "new", 1, "unexpected"), ("a", "gone", None, "missing"), ("a", "two", 1, "invalid"),
+        ("b", "z", 5, "unexpected"), ("b", None, None, "no tables")], key=str)
+    assert verdicts._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
