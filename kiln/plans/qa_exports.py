@@ -33,7 +33,7 @@ def _tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 def present_tables(spark: SparkSession, base_dir: str) -> list[tuple[str, str]]:
     """(site, table) for every table that a site has a file of, in the order tables are declared."""
-    found = qa_lines(spark, base_dir).select("site", xml_rows.table_of_file(F.col("file")).alias("t")).distinct().collect()
+    found = qa_lines(spark, base_dir).select("site", "file").distinct().select("site", xml_rows.table_of_file(F.col("file")).alias("t")).distinct().collect()
     order = list(QA_TABLES)
     return sorted(((r.site, r.t) for r in found if r.t in QA_TABLES), key=lambda x: (x[0], order.index(x[1])))
 

@@ -25,6 +25,7 @@ from kiln.session import read_input
 from kiln.sinks import scripts
 from kiln.sinks.layout import month_of
 from kiln.sources import dumps as sources
+from kiln.sources import xml_rows
 from kiln.spec import QA_TABLES
 from kiln.streaming import ingest
 
@@ -243,3 +244,15 @@ def test_verdicts_read_the_counts_once(spark):
         ("a", "t", 3, "ok"), ("a", "low", 8, "mismatch"), ("a", "new", 1, "unexpected"), ("a", "gone", None, "missing"), ("a", "two", 1, "invalid"),
         ("b", "z", 5, "unexpected"), ("b", None, None, "no tables")], key=str)
     assert verdicts._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+
+
+def test_attributes_are_cut_out_once_per_line(spark):
+    # Made-up rows: an attribute's text that looks like an attribute, references, tabs between attributes, and a repeated name.
+    rows = ['<row Id="1" Name="x Id=" Date="2020-01-02T03:04:05.678" />', '  <row\tUserId="7"\tId="2" Name="a &lt;b&gt; &amp;lt; &#38;lt; &#x41;&#xA;&#39;" />',
+            '<row Id="&#51;" Id="4" MyName="no" Name="" UserId="" />', '<row Name="é" Id="x" />']
+    lines = spark.createDataFrame([("s", "Badges.xml", i, x) for i, x in enumerate(["<badges>", *rows, "</badges>"])], "site string, file string, line_no long, line string")
+    table = xml_rows.read_table(lines, "badges")
+    got = sorted(((r.Id, r.UserId, r.Name, r.Date) for r in table.collect()), key=str)
+    assert got == sorted([(1, None, "x Id=", datetime.datetime(2020, 1, 2, 3, 4, 5, 678000)), (2, 7, "a <b> &lt; &lt; A\n'", None), (3, None, "", None), (None, None, "é", None)], key=str)
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(line") == 1 and "regexp_instr" not in plan
