@@ -256,3 +256,17 @@ def test_attributes_are_cut_out_once_per_line(spark):
     assert got == sorted([(1, None, "x Id=", datetime.datetime(2020, 1, 2, 3, 4, 5, 678000)), (2, 7, "a <b> &lt; &lt; A\n'", None), (3, None, "", None), (None, None, "é", None)], key=str)
     plan = table._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(line") == 1 and "regexp_instr" not in plan
+
+
+def test_a_line_takes_all_states_at_once(monkeypatch):
+    # Made-up lines of a dump, each taken in every state that a part of the dump may begin in.
+    lines = ["", "1\tplain text", "it's", "''", "'''a'", "a */ b", "x $$ y", "$f$;", "\\.", "\\. ", "\\.x", "\\echo 'a'", "); INSERT INTO t VALUES (1", "INSERT INTO t VALUES (1, 'a;b', 'it''s');",
+             "(1, 'a -- b'),", "', 'b; INSERT INTO t", "-- note", "GO", "go ", "into", "COPY t (a) FROM stdin;", "/* open", "'a' - '-b' -", "source 'x'"]
+    states = {*sources.BASE_STATES, *(f"D:{tag}:{s}" for tag in ("", "f") for s in ("SC", "SK", "SF", "SO"))}
+    for line in lines:
+        assert sources.next_states(states, line) == {s: after for s in states if (after := sources.scan_line(s, line)[0]) != s}, line
+    scanned = []
+    monkeypatch.setattr(sources, "scan_line", lambda state, text: scanned.append(state) or (state,))
+    sources.next_states(states, "1\tplain text")
+    sources.next_states(states - {"N"}, "(1, 'a', 'b'),")
+    assert scanned == ["N"]
