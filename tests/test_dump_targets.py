@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from kiln.operators.duckdb_casts import duckdb_type, stored_value
-from kiln.plans import dump_targets
+from kiln.plans import dump_datasets, dump_targets, dumps
 from kiln.session import output_path
 from table_compare import folder_of
 
@@ -83,3 +84,22 @@ def test_sqlite_misfits(spark):
     assert got == {(k, v): s for k, vs in values.items() for v, s in vs.items()}
     kinds = spark.createDataFrame([("POINT",), ("varchar(9)",), ("double precision",), ("boolean",), ("blob",)], "t string").select(dump_targets.affinity(F.col("t"))).collect()
     assert [r[0] for r in kinds] == ["INTEGER", "TEXT", "REAL", "NUMERIC", "BLOB"]
+
+
+def _held(spark, types):
+    """A stand-in for a dump's rows and declarations: one table with a column of each type."""
+    names = [f"c{i}" for i in range(len(types))]
+    declared = spark.createDataFrame([("d", "t", [(i + 1, n, t, False) for i, (n, t) in enumerate(zip(names, types))])],
+                                     "dump string, table string, decl_columns array<struct<position:int,name:string,type:string,not_null:boolean>>")
+    rows = spark.createDataFrame([("d", "t", names, ["x"] * len(names), 1)], "dump string, table string, columns array<string>, values array<string>, row_no long")
+    return SimpleNamespace(declared=declared, rows=rows, numbered_rows=lambda: rows)
+
+
+def _lookups(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count("array_contains(columns")
+
+
+def test_a_value_is_looked_up_once(spark):
+    rows = spark.createDataFrame([(["a"], ["1"])], "columns array<string>, values array<string>")
+    plan = rows.select(dumps.value_of("A").alias("v"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("transform(columns") == 1
