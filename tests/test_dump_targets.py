@@ -103,3 +103,9 @@ def test_a_value_is_looked_up_once(spark):
     rows = spark.createDataFrame([(["a"], ["1"])], "columns array<string>, values array<string>")
     plan = rows.select(dumps.value_of("A").alias("v"))._jdf.queryExecution().analyzed().toString()
     assert plan.count("transform(columns") == 1
+
+
+def test_misfits_look_each_value_up_once(spark):
+    judged = dump_datasets.judged_rows(_held(spark, ["int", "date", "text"]))
+    assert _lookups(judged) == 1
+    assert [(m.column_name, m.reason) for m in judged.first().misfits] == [("c0", "malformed"), ("c1", "malformed")]
