@@ -109,3 +109,9 @@ def test_misfits_look_each_value_up_once(spark):
     judged = dump_datasets.judged_rows(_held(spark, ["int", "date", "text"]))
     assert _lookups(judged) == 1
     assert [(m.column_name, m.reason) for m in judged.first().misfits] == [("c0", "malformed"), ("c1", "malformed")]
+
+
+def test_mysql_misfits_look_each_value_up_once(spark):
+    found = dumps.misfits(_held(spark, ["int", "timestamp", "text"]))
+    assert _lookups(found) == 1
+    assert {r.column_name: r._misfit for r in found.collect()} == {"c0": True, "c1": True, "c2": False}
