@@ -115,3 +115,9 @@ def test_mysql_misfits_look_each_value_up_once(spark):
     found = dumps.misfits(_held(spark, ["int", "timestamp", "text"]))
     assert _lookups(found) == 1
     assert {r.column_name: r._misfit for r in found.collect()} == {"c0": True, "c1": True, "c2": False}
+
+
+def test_dates_are_no_sqlite_misfits(spark, monkeypatch):
+    monkeypatch.setattr(dump_targets, "NamedDumpSet", lambda *_, **__: _held(spark, ["int", "date", "jsonb", "text", "real"]))
+    assert sorted((r.column_name, r.stored_as, r.affinity, r.misfits) for r in dump_targets.conform_types_for_sqlite(spark, "").collect()) == [
+        ("c0", "text", "INTEGER", 1), ("c4", "text", "REAL", 1)]
