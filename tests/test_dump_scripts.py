@@ -116,3 +116,10 @@ def test_releases_are_compared_by_key(spark, tmp_path):
                                  dump_datasets.carry_dump_keys, dump_datasets.diff_dump_releases])
 def test_no_dumps_give_no_rows(spark, tmp_path, job):
     assert job(spark, folder_of(tmp_path, {})).collect() == []
+
+
+def test_steps_that_many_others_read_are_computed_once(spark, tmp_path):
+    ds = dumps.DumpSet(spark, folder_of(tmp_path, {("d", "a.sql"): "CREATE TABLE t (a int);\nINSERT INTO t VALUES (1), (2);"}))
+    for step in (ds.classified, ds.pieces, ds.created, ds.runs, ds.heads):
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan parquet") == 1 and "Exchange" not in plan
