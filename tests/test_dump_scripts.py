@@ -123,3 +123,15 @@ def test_steps_that_many_others_read_are_computed_once(spark, tmp_path):
     for step in (ds.classified, ds.pieces, ds.created, ds.runs, ds.heads):
         plan = step._jdf.queryExecution().executedPlan().toString()
         assert plan.count("FileScan parquet") == 1 and "Exchange" not in plan
+
+
+def test_saved_tables_hold_rows_as_often_as_scripts_run_them(spark, tmp_path):
+    base = folder_of(tmp_path, {
+        ("d", "a.sql"): "CREATE TABLE t (a text);\nsource b.sql\nCOPY t (a) FROM stdin;\n1\nsource b.sql\n\\.\nINSERT INTO t VALUES (2), (3);",
+        ("d", "b.sql"): "INSERT INTO u (b) VALUES (4), (5);\nsource c.sql", ("d", "c.sql"): "INSERT INTO w (c) VALUES (6);"})
+    ds = dumps.DumpSet(spark, base)
+    saved = dumps.save_dump_tables(ds)
+    assert "placement" not in vars(ds)  # the order of rows doesn't matter to tables
+    got = {table: sorted(r[0] for r in spark.read.parquet(path).collect()) for (_, table), path in saved.items()}
+    assert got == {"t": ["1", "2", "3"], "u": ["4", "4", "5", "5"]}
+    assert {(r.table, *r["values"]) for r in ds.rows.collect()} == {(t, v) for t, values in got.items() for v in values}
