@@ -64,6 +64,15 @@ def test_a_stopped_refresh_resumes(spark, sf001, monkeypatch):
     assert built[3] == first
 
 
+def test_a_refresh_of_a_whole_family_copies_no_input(spark, sf001, monkeypatch):
+    monkeypatch.delattr(ops, "_subset")
+    monkeypatch.setattr(ops, "verify_counts", lambda expected, actual: actual.select("dataset").distinct().withColumn("verdict", F.lit("ok")))
+    ledger = output_path(spark, "ledger", run_id())
+    chosen = {d: "state" for d, kind in ops.declared_datasets(spark, sf001) if kind in ("places", "trips")}
+    ops.refresh(spark, sf001, chosen, ledger)
+    assert {(r.dataset, r.outcome) for r in spark.read.parquet(ledger).collect()} == {(d, "pass") for d in chosen}
+
+
 def test_a_hook_changes_saved_tables(spark, sf001):
     def fewer(kind: str, table: str, rows: DataFrame) -> DataFrame:
         return rows.limit(0) if table == "airlines" else rows
